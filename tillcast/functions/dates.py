@@ -15,7 +15,7 @@ US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def date_or_null(c: Column) -> Column:

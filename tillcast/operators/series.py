@@ -36,12 +36,18 @@ def daily_series(facts: DataFrame, keys: Sequence[str] | None = None,
     ``end`` optionally extends every series to a shared last day.
     """
     k = _keys(keys)
-    daily = daily_totals(facts, k)
+    daily = daily_totals(facts, k).withColumnRenamed("y_exact", "y")
+    return fill_days(daily, k, end)
+
+
+def fill_days(daily: DataFrame, keys: Sequence[str] | None = None, end=None) -> DataFrame:
+    """Zero-fill ``(keys, ds, y)`` daily totals between each key's first and last day."""
+    k = _keys(keys)
     last = F.max("ds") if end is None else F.greatest(F.max("ds"), F.lit(end).cast("date"))
     spine = (daily.groupBy(*k).agg(F.min("ds").alias("lo"), last.alias("hi"))
              .select(*k, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("ds")))
-    return (spine.join(daily, [*k, "ds"], "left")
-            .select(*k, "ds", F.coalesce(F.col("y_exact").cast("double"), F.lit(0.0)).alias("y")))
+    return (spine.join(daily.select(*k, "ds", F.col("y").alias("_y")), [*k, "ds"], "left")
+            .select(*k, "ds", F.coalesce(F.col("_y").cast("double"), F.lit(0.0)).alias("y")))
 
 
 def series_window(keys: Sequence[str] | None = None):
