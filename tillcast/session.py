@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -64,3 +65,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def path_join(*parts: str) -> str:
     return os.path.join(*parts) if not parts[0].startswith(("s3", "hdfs", "gs", "abfs")) else "/".join(p.strip("/") for p in parts)
+
+
+def reliable(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
