@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.text import strip_ws
 
-# YYYY-M-D, optionally followed by T or a space and anything (time, zone).
-ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$"
-# M/D/YYYY.
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# YYYY-M-D, optionally followed by T or a space and anything (time, zone); or M/D/YYYY.
+ISO_DATE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[T ].*)?$"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+def date_or_null(c: Column) -> Column:
+    """A real calendar date from ISO or M/D/YYYY text; any time or zone is ignored.
 
+    Impossible dates (2024-02-30) parse to null.
+    """
+    return date_from_text(strip_ws(c))
 
-def date_or_null(c: Column) -> Column:
-    """A real calendar date from ISO or M/D/YYYY text; any time or zone is ignored."""
-    t = strip_ws(c)
-    iso = _ymd(F.regexp_extract(t, ISO_DATE, 1), F.regexp_extract(t, ISO_DATE, 2),
-               F.regexp_extract(t, ISO_DATE, 3))
-    us = _ymd(F.regexp_extract(t, US_DATE, 3), F.regexp_extract(t, US_DATE, 1),
-              F.regexp_extract(t, US_DATE, 2))
-    return F.when(t.rlike(ISO_DATE), iso).when(t.rlike(US_DATE), us)
+
+def date_from_text(t: Column) -> Column:
+    """``date_or_null`` for text that is already trimmed."""
+    iso = F.try_to_date(F.regexp_extract(t, ISO_DATE, 1), "yyyy-M-d")
+    us = F.when(t.rlike(US_DATE), F.try_to_date(t, "M/d/yyyy"))
+    return F.coalesce(iso, us)
 
 
 def monday_week(d: Column) -> Column:

@@ -19,17 +19,25 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 CURRENCY_MARKS = "$£€,"
 
 
+def number_from_text(t: Column) -> Column:
+    """Parsed double from already trimmed text, null when it is not a number."""
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def decimal_from_text(t: Column, scale: int = 4) -> Column:
+    """Number from already trimmed text as ``decimal(18, scale)``, rounded half up."""
+    return F.when(t.rlike(NUMBER_PATTERN),
+                  F.round(t.try_cast("decimal(38,12)"), scale).try_cast(f"decimal(18,{scale})"))
+
+
 def number_or_null(c: Column) -> Column:
     """Parsed double, or null when the trimmed text is not a number."""
-    t = strip_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return number_from_text(strip_ws(c))
 
 
 def decimal_or_null(c: Column, scale: int = 4) -> Column:
     """Parsed number as ``decimal(18, scale)``, rounded half up; null if not a number."""
-    t = strip_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN),
-                  F.round(t.try_cast("decimal(38,12)"), scale).try_cast(f"decimal(18,{scale})"))
+    return decimal_from_text(strip_ws(c), scale)
 
 
 def whole_or_null(c: Column) -> Column:

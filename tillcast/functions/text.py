@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 # Cell texts read as "missing" (the pandas default NA tokens that occur in sales files).
 MISSING_TOKENS = ["NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"]
 
-# Unicode-aware white space at either end (Spark's trim() only removes spaces).
-_EDGE_WS = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
-_RUN_WS = r"[\s\p{Z}\x{FEFF}]+"
+# Unicode white space (the characters Python's str.isspace() accepts); Spark's plain
+# trim() removes only the space character.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+              "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+_RUN_WS = "[" + "".join(f"\\x{{{ord(ch):04X}}}" for ch in WHITESPACE) + "]+"
 
 
 def _c(c: str | Column) -> Column:
@@ -19,13 +21,13 @@ def _c(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove all leading and trailing white space, Unicode included."""
-    return F.regexp_replace(_c(c), _EDGE_WS, "")
+    return F.trim(_c(c), F.lit(WHITESPACE))
 
 
 def cell_or_null(c: str | Column) -> Column:
     """The cell text, or null when absent, empty or a missing-value token."""
     c = _c(c)
-    return F.when(c.isNull() | (c == "") | c.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
+    return F.when(~c.isin("", *MISSING_TOKENS), c)
 
 
 def is_missing(c: str | Column) -> Column:

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import date_or_null
-from tillcast.functions.numbers import (decimal_or_null, number_or_null, strip_currency,
-                                        whole_or_null)
+from tillcast.functions.dates import date_from_text, date_or_null
+from tillcast.functions.numbers import (decimal_from_text, decimal_or_null, number_from_text,
+                                        number_or_null, strip_currency, whole_or_null)
 from tillcast.functions.text import cell_or_null, strip_ws, synthetic_product_id
 from tillcast.sources.landing import (ADHOC_DATE_ALIASES, ADHOC_REVENUE_SOURCES,
                                       QUALITY_DATE_ALIASES, QUALITY_PRICE_ALIASES,
@@ -191,6 +191,12 @@ def upload_file_profile(files: DataFrame, max_bytes: int | None = None) -> DataF
                     rev.alias("revenue_source"), reason.alias("file_reason"))
 
 
+def _revenue_from(source: Column, single: Column, qty: Column, price: Column) -> Column:
+    """Revenue from parsed numbers: the single source, or quantity times unit price; else 0."""
+    v = F.when(source == PRODUCT_PAIR, qty * price).otherwise(single)
+    return F.coalesce(v, F.lit(0.0))
+
+
 def _revenue(cells: Column, h: Column, source: Column, as_decimal: bool) -> Column:
     parse = decimal_or_null if as_decimal else number_or_null
     single = parse(cell(cells, position_of(h, source)))
@@ -203,18 +209,41 @@ def _revenue(cells: Column, h: Column, source: Column, as_decimal: bool) -> Colu
 
 
 def upload_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every distinct line of a sales upload with its file's decision and parsed fields."""
-    prof = upload_file_profile(files)
+    """Every distinct line of a sales upload with its file's decision and parsed fields.
+
+    Built in stages - cell positions per file, then raw cells, then trimmed text,
+    then parsed values - so each cell is extracted and trimmed once per line.
+    """
+    h = F.col("h")
+    prof = upload_file_profile(files).select(
+        "upload_id", "tenant_id", "received_at", "file_reason", "date_column", "revenue_source",
+        position_of(h, F.col("date_column")).alias("p_date"),
+        position_of(h, F.col("revenue_source")).alias("p_rev"),
+        *[F.array_contains(h, c).alias(f"has_{c}") for c in UPLOAD_CELLS],
+        *[position_of(h, c).alias(f"p_{c}") for c in UPLOAD_CELLS])
     lines = distinct_lines(rows).join(prof, "upload_id")
-    cells, h = F.col("cells"), F.col("h")
-    date = date_or_null(cell(cells, position_of(h, F.col("date_column"))))
-    return lines.select(
+    keep = ["upload_id", "tenant_id", "received_at", "line_no", "file_reason", "date_column",
+            "revenue_source", *[f"has_{c}" for c in UPLOAD_CELLS]]
+    cells = F.col("cells")
+    raw = lines.select(*keep, cell(cells, F.col("p_date")).alias("c_date"),
+                       cell(cells, F.col("p_rev")).alias("c_rev"),
+                       *[cell(cells, F.col(f"p_{c}")).alias(f"c_{c}") for c in UPLOAD_CELLS])
+    txt = raw.select("*", *[strip_ws(f"c_{c}").alias(f"t_{c}")
+                            for c in ("date", "rev", "quantity", "unit_price")])
+    src = F.col("revenue_source")
+    dec_pair = F.round(decimal_from_text(F.col("t_quantity")) *
+                       decimal_from_text(F.col("t_unit_price")), 4).try_cast("decimal(18,4)")
+    revenue_dec = F.coalesce(F.when(src == PRODUCT_PAIR, dec_pair)
+                             .otherwise(decimal_from_text(F.col("t_rev"))),
+                             F.lit(0).cast("decimal(18,4)"))
+    revenue = _revenue_from(src, number_from_text(F.col("t_rev")),
+                            number_from_text(F.col("t_quantity")),
+                            number_from_text(F.col("t_unit_price")))
+    return txt.select(
         "upload_id", "tenant_id", "received_at", "line_no", "file_reason", "date_column",
-        "revenue_source", date.alias("date_id"),
-        _revenue(cells, h, F.col("revenue_source"), False).alias("revenue"),
-        _revenue(cells, h, F.col("revenue_source"), True).alias("revenue_dec"),
-        *[F.array_contains(h, c).alias(f"has_{c}") for c in UPLOAD_CELLS],
-        *[cell(cells, position_of(h, c)).alias(f"c_{c}") for c in UPLOAD_CELLS])
+        "revenue_source", date_from_text(F.col("t_date")).alias("date_id"),
+        revenue.alias("revenue"), revenue_dec.alias("revenue_dec"),
+        *[f"has_{c}" for c in UPLOAD_CELLS], *[f"c_{c}" for c in UPLOAD_CELLS])
 
 
 def resolve_date(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -237,10 +266,18 @@ def resolve_revenue(files: DataFrame, rows: DataFrame) -> DataFrame:
          .select("upload_id", h.alias("h"))
          .withColumn("revenue_source", revenue_source(F.col("h"), UPLOAD_REVENUE_SOURCES))
          .where(F.col("revenue_source").isNotNull()))
+    f = f.select("upload_id", "revenue_source",
+                 position_of(F.col("h"), F.col("revenue_source")).alias("p_rev"),
+                 position_of(F.col("h"), "quantity").alias("p_q"),
+                 position_of(F.col("h"), "unit_price").alias("p_p"))
     lines = distinct_lines(rows).join(f, "upload_id")
-    return lines.select("upload_id", "line_no", "revenue_source",
-                        _revenue(F.col("cells"), F.col("h"), F.col("revenue_source"), False)
-                        .alias("revenue"))
+    t = lines.select("upload_id", "line_no", "revenue_source",
+                     *[strip_ws(cell(F.col("cells"), F.col(p))).alias(p.replace("p_", "t_"))
+                       for p in ("p_rev", "p_q", "p_p")])
+    return t.select("upload_id", "line_no", "revenue_source",
+                    _revenue_from(F.col("revenue_source"), number_from_text(F.col("t_rev")),
+                                  number_from_text(F.col("t_q")), number_from_text(F.col("t_p")))
+                    .alias("revenue"))
 
 
 def file_status(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -374,16 +411,23 @@ def quality_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
 
     Revenue text loses currency marks and commas before parsing.
     """
-    lines = distinct_lines(rows).join(quality_file_profile(files), "upload_id")
-    cells, hh = F.col("cells"), F.col("h")
+    hh = F.col("h")
+    prof = quality_file_profile(files).select(
+        "upload_id", "date_column", "revenue_column", "rev_single",
+        *[position_of(hh, F.col(c)).alias(f"p_{c}")
+          for c in ("date_column", "rev_single", "qty_col", "price_col")])
+    lines = distinct_lines(rows).join(prof, "upload_id")
+    cells = F.col("cells")
+    t = lines.select("upload_id", "line_no", "date_column", "revenue_column", "rev_single",
+                     *[strip_ws(cell(cells, F.col(f"p_{c}"))).alias(f"t_{c}")
+                       for c in ("date_column", "rev_single", "qty_col", "price_col")])
 
-    def num(col_name):
-        return number_or_null(strip_currency(cell(cells, position_of(hh, F.col(col_name)))))
+    def num(c):
+        return number_from_text(strip_ws(strip_currency(F.col(f"t_{c}"))))
     value = F.when(F.col("rev_single").isNotNull(), num("rev_single")) \
         .otherwise(num("qty_col") * num("price_col"))
-    date = date_or_null(cell(cells, position_of(hh, F.col("date_column"))))
-    return lines.select("upload_id", "line_no", "date_column", "revenue_column",
-                        date.alias("date"), value.alias("value"))
+    return t.select("upload_id", "line_no", "date_column", "revenue_column",
+                    date_from_text(F.col("t_date_column")).alias("date"), value.alias("value"))
 
 
 def quality_clean(files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Jobs that write: warehouse loads, anomaly events, forecast runs and exports.
 
 Every writing job takes the folder it reads (``root``) and an optional
-``warehouse`` folder to write.  Without one, the job works on a fresh copy of
-the tables it touches under the shared scratch folder (``spark.checkpoint.dir``),
-so a read-only source is never modified; pass ``warehouse=root`` to load in
-place.  Rows to append are always materialised (checkpointed) before the
-append, so reading and writing the same table never interleave, and reports are
-computed from those materialised rows.
+``warehouse`` folder to write.  Pass ``warehouse=root`` to load in place.  A
+different ``warehouse`` is layered over ``root``: stored tables are read as the
+union of both folders and new rows are appended to ``warehouse`` only, so a
+read-only source stays untouched and nothing is copied.  Without a
+``warehouse`` a fresh folder under the shared scratch folder
+(``spark.checkpoint.dir``) is used.  Rows to append are always materialised
+(checkpointed) before the append, so reading and writing the same table never
+interleave, and reports are computed from those materialised rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +34,32 @@ from tillcast.sources.warehouse import SCHEMAS, Warehouse, read_table, write_tab
 
 
 def working_copy(spark: SparkSession, root: str, tables, warehouse: str | None = None) -> str:
-    """The folder to write: ``warehouse`` as given, or a fresh copy of ``tables`` from root."""
+    """The folder to write: ``warehouse`` as given, or a fresh folder layered over root.
+
+    The named tables are created empty in a fresh folder, so readers can always
+    union root's rows with the rows appended here.
+    """
     if warehouse is not None:
         return warehouse
     target = new_run_dir(spark, "warehouse")
     for t in tables:
-        write_table(read_table(spark, root, t), target, t, mode="overwrite")
+        write_table(_empty(spark, t), target, t, mode="overwrite")
     return target
 
 
+def stored(spark: SparkSession, root: str, target: str, name: str) -> DataFrame:
+    """A table as stored: root's rows plus those appended to a layered target folder."""
+    base = read_table(spark, root, name)
+    if target.rstrip("/") == root.rstrip("/"):
+        return base
+    try:
+        extra = read_table(spark, target, name)
+    except AnalysisException:
+        # The target has not stored this table yet.
+        return base
+    return base.unionByName(extra)
+
+
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
@@ -51,8 +71,8 @@ def insert_new(spark: SparkSession, root: str, warehouse: str | None = None) ->
     src = Warehouse(spark, root)
     target = working_copy(spark, root, ["dim_products"], warehouse)
     cands = reliable(C.clean_products(src.upload_files, src.upload_rows))
-    stored = read_table(spark, target, "dim_products").select("tenant_id", "product_id")
-    new = reliable(cands.join(stored, ["tenant_id", "product_id"], "left_anti"))
+    keys = stored(spark, root, target, "dim_products").select("tenant_id", "product_id")
+    new = reliable(cands.join(keys, ["tenant_id", "product_id"], "left_anti"))
     write_table(new.withColumn("created_at", F.current_timestamp()), target, "dim_products")
     tenants = (src.upload_files.where(F.col("source") == "seed_products")
                .select("tenant_id").distinct())
@@ -78,9 +98,9 @@ def load_seed(spark: SparkSession, root: str, warehouse: str | None = None) -> D
     """Load seed products, customers and sales, adding only keys not yet stored."""
     src = Warehouse(spark, root)
     target = working_copy(spark, root, ["dim_products", "dim_customers", "fact_sales"], warehouse)
-    st_p = read_table(spark, target, "dim_products")
-    st_c = read_table(spark, target, "dim_customers")
-    st_f = read_table(spark, target, "fact_sales")
+    st_p = stored(spark, root, target, "dim_products")
+    st_c = stored(spark, root, target, "dim_customers")
+    st_f = stored(spark, root, target, "fact_sales")
     prods, custs, checked = _seed_results(src, st_p, st_c)
     new_p = reliable(prods.join(st_p.select("tenant_id", "product_id"),
                                 ["tenant_id", "product_id"], "left_anti"))
@@ -160,8 +180,8 @@ def load_upload(spark: SparkSession, root: str, warehouse: str | None = None) ->
     src = Warehouse(spark, root)
     target = working_copy(spark, root, ["dim_products", "dim_customers", "fact_sales"], warehouse)
     status, new_p, new_c, new_f = upload_results(
-        src.upload_files, src.upload_rows, read_table(spark, target, "dim_products"),
-        read_table(spark, target, "dim_customers"), read_table(spark, target, "fact_sales"))
+        src.upload_files, src.upload_rows, stored(spark, root, target, "dim_products"),
+        stored(spark, root, target, "dim_customers"), stored(spark, root, target, "fact_sales"))
     write_table(new_p.withColumn("created_at", F.current_timestamp()), target, "dim_products")
     write_table(new_c.withColumn("created_at", F.current_timestamp()), target, "dim_customers")
     write_table(new_f.withColumn("loaded_at", F.current_timestamp()), target, "fact_sales")
@@ -204,7 +224,7 @@ def save_anomalies(spark: SparkSession, root: str, warehouse: str | None = None,
     src = Warehouse(spark, root)
     target = working_copy(spark, root, ["forecast_events"], warehouse)
     detected = A.detect_anomalies(S.daily_series(src.fact_sales), threshold)
-    new = reliable(A.new_anomaly_events(detected, read_table(spark, target, "forecast_events")))
+    new = reliable(A.new_anomaly_events(detected, stored(spark, root, target, "forecast_events")))
     write_table(A.as_event_rows(new), target, "forecast_events")
     return new
 
@@ -219,7 +239,7 @@ def anomaly_run(spark: SparkSession, root: str, warehouse: str | None = None,
     eligible = dates.where(F.col("dates") >= min_dates).select("tenant_id")
     detected = reliable(A.detect_anomalies(
         S.daily_series(facts.join(eligible, "tenant_id", "left_semi")), threshold))
-    new = reliable(A.new_anomaly_events(detected, read_table(spark, target, "forecast_events")))
+    new = reliable(A.new_anomaly_events(detected, stored(spark, root, target, "forecast_events")))
     write_table(A.as_event_rows(new), target, "forecast_events")
     found = detected.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("found"))
     stored = new.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("stored"))
@@ -243,8 +263,8 @@ def save_forecast(spark: SparkSession, root: str, warehouse: str | None = None)
     """Re-save stored runs with values as new runs (fresh, increasing ids)."""
     src = Warehouse(spark, root)
     target = working_copy(spark, root, ["forecast_runs", "forecast_values"], warehouse)
-    stored = read_table(spark, target, "forecast_runs")
-    bounds = stored.agg(F.max("id").alias("hi"), F.min("id").alias("lo")).first()
+    runs_now = stored(spark, root, target, "forecast_runs")
+    bounds = runs_now.agg(F.max("id").alias("hi"), F.min("id").alias("lo")).first()
     shift = (bounds["hi"] or 0) - (bounds["lo"] or 0) + 1
     vals = src.forecast_values.dropDuplicates(["run_id", "ds"])
     runs = src.forecast_runs.join(vals.select("run_id").distinct()
@@ -274,7 +294,7 @@ def client_forecast(spark: SparkSession, root: str, warehouse: str | None = None
     values = reliable(values.drop("method").unionByName(
         empty_forecast(no_data, as_of, horizon).drop("method")))
     quality = Q.warehouse_quality(src.fact_sales, tenants)
-    base = read_table(spark, target, "forecast_runs").agg(F.max("id")).first()[0] or 0
+    base = stored(spark, root, target, "forecast_runs").agg(F.max("id")).first()[0] or 0
     meta_all = (tenants.join(meta, "tenant_id", "left").join(quality, "tenant_id", "left")
                 .withColumn("new_id", F.lit(base + 1) + F.monotonically_increasing_id()))
     runs = reliable(meta_all.select(

@@ -94,8 +94,7 @@ def first_present(h: Column, aliases: Sequence[str]) -> Column:
 def position_of(h: Column, name: Column | str) -> Column:
     """1-based position of a name in the header array, null if absent."""
     name = F.lit(name) if isinstance(name, str) else name
-    p = F.array_position(h, name)
-    return F.when(p > 0, p.cast("int"))
+    return F.nullif(F.array_position(h, name), F.lit(0)).cast("int")
 
 
 def cell(cells: Column, pos: Column) -> Column:

@@ -83,15 +83,17 @@ def tenant_list(fact_sales: DataFrame, app_clients: DataFrame) -> DataFrame:
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
     """Write a warehouse table; tenant tables are partitioned by ``tenant_id``.
 
-    Rows are sorted by the table's date inside each file so Parquet min/max
-    statistics prune date ranges.
+    Tenant tables are range-partitioned on (tenant, date or key) first: each task
+    writes a contiguous slice, so a tenant's folder gets a few files rather than one
+    per task, and a very large tenant is still split over many writers.  Rows are
+    sorted inside each file so Parquet min/max statistics prune date ranges.
     """
     writer = df.select(*_names(SCHEMAS[name]))
     if name in TENANT_TABLES:
-        date_col = {"fact_sales": "date_id", "forecast_events": "date"}.get(name)
-        if date_col:
-            writer = writer.sortWithinPartitions("tenant_id", date_col)
-        writer.write.mode(mode).partitionBy("tenant_id").parquet(f"{root.rstrip('/')}/{name}")
+        order = {"fact_sales": "date_id", "forecast_events": "date", "dim_products": "product_id",
+                 "dim_customers": "customer_id", "forecast_runs": "id"}[name]
+        (writer.repartitionByRange("tenant_id", order).sortWithinPartitions("tenant_id", order)
+         .write.mode(mode).partitionBy("tenant_id").parquet(f"{root.rstrip('/')}/{name}"))
     else:
         writer.write.mode(mode).parquet(f"{root.rstrip('/')}/{name}")
 
