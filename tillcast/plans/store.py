@@ -242,10 +242,10 @@ def anomaly_run(spark: SparkSession, root: str, warehouse: str | None = None,
     new = reliable(A.new_anomaly_events(detected, stored(spark, root, target, "forecast_events")))
     write_table(A.as_event_rows(new), target, "forecast_events")
     found = detected.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("found"))
-    stored = new.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("stored"))
+    kept = new.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("stored"))
     ok = F.col("dates") >= min_dates
     zero = F.lit(0).cast("long")
-    return (dates.join(found, "tenant_id", "left").join(stored, "tenant_id", "left")
+    return (dates.join(found, "tenant_id", "left").join(kept, "tenant_id", "left")
             .select("tenant_id", F.when(ok, "ok").otherwise("insufficient_data").alias("status"),
                     F.when(ok, F.coalesce("found", zero)).otherwise(zero).alias("found"),
                     F.when(ok, F.coalesce("stored", zero)).otherwise(zero).alias("stored")))
