@@ -36,15 +36,11 @@ from tillcast.sources.warehouse import SCHEMAS, Warehouse, read_table, write_tab
 def working_copy(spark: SparkSession, root: str, tables, warehouse: str | None = None) -> str:
     """The folder to write: ``warehouse`` as given, or a fresh folder layered over root.
 
-    The named tables are created empty in a fresh folder, so readers can always
-    union root's rows with the rows appended here.
+    A fresh folder starts empty; ``stored`` reads root's rows plus whatever has been
+    appended here (``tables`` names what the job will append).
     """
-    if warehouse is not None:
-        return warehouse
-    target = new_run_dir(spark, "warehouse")
-    for t in tables:
-        write_table(_empty(spark, t), target, t, mode="overwrite")
-    return target
+    del tables
+    return warehouse if warehouse is not None else new_run_dir(spark, "warehouse")
 
 
 def stored(spark: SparkSession, root: str, target: str, name: str) -> DataFrame:

@@ -68,6 +68,13 @@ def path_join(*parts: str) -> str:
 
 
 def reliable(df):
-    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as Parquet in the shared scratch folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes nothing before this point)
+    and lets an expensive result feed several later steps.  Parquet is used rather
+    than RDD checkpoint files because it is columnar, compressed and read vectorised.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
