@@ -169,3 +169,20 @@ def test_quality_scores(spark):
                    3: ("order_date", "total_sales", 100), 4: ("date", "amount", 100)}
     clean = cleaning.quality_clean(f, r).where("upload_id = 4").collect()
     assert {c.revenue for c in clean} == {1234.0}
+
+
+def test_inactive_accounts_boundary(spark):
+    from tillcast.operators.accounts import inactive_accounts
+    users = spark.createDataFrame([
+        (1, "a@x", "client", "approved", "2026-12-02T00:00:00Z"),
+        (2, "b@x", "client", "approved", "2026-12-02T00:00:01Z"),
+        (3, "c@x", "client", "approved", "2026-12-01T23:00:00-02:00"),
+        (4, "d@x", "client", "approved", "2026-12-01"),
+        (5, "e@x", "admin", "approved", "2020-01-01"),
+        (6, "f@x", "client", "pending", "2020-01-01"),
+        (7, "g@x", "client", "approved", "never"),
+        (8, "h@x", "client", "approved", None),
+        (9, "i@x", "client", "approved", "2026-11-01 10:00:00.25"),
+    ], "id long, email string, role string, status string, last_activity_at string")
+    got = {r.id: r.idle_days for r in inactive_accounts(users).collect()}
+    assert got == {1: 30, 4: 31, 9: 60}

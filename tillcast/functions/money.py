@@ -23,6 +23,11 @@ def money_round(c: str | Column) -> Column:
     return F.round(c, 2).cast(REPORT_MONEY)
 
 
-def round_double(c: str | Column, places: int = 2) -> Column:
-    """Round a double half up, as a double."""
-    return F.round(F.col(c) if isinstance(c, str) else c, places).cast("double")
+def round_half_up(c: str | Column, places: int = 2) -> Column:
+    """Round a double half up, as a double, after removing binary noise.
+
+    ``1.15 * 144.5`` is stored as 166.17499999999998; going through a decimal with
+    10 places first gives the intended 166.175, which rounds half up to 166.18.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.round(c.try_cast("decimal(38,10)"), places).cast("double")

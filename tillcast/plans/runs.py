@@ -114,9 +114,11 @@ sc AS (SELECT scenario_id, tenant_id, residual_std,
   * (1 + coalesce(demand_shock_pct, 0) / 100) * (1 + coalesce(promo_boost_pct, 0) / 100) AS m
   FROM scenarios)
 SELECT sc.scenario_id, sc.tenant_id, lf.ds,
-  round(greatest(0.0, lf.yhat * sc.m - 1.2815515655 * coalesce(sc.residual_std, sp.sb)), 2) AS p10,
-  round(greatest(0.0, lf.yhat * sc.m), 2) AS p50,
-  round(greatest(0.0, lf.yhat * sc.m + 1.2815515655 * coalesce(sc.residual_std, sp.sb)), 2) AS p90
+  CAST(round(CAST(greatest(0.0, lf.yhat * sc.m - 1.2815515655 * coalesce(sc.residual_std, sp.sb))
+               AS DECIMAL(38, 10)), 2) AS DOUBLE) AS p10,
+  CAST(round(CAST(greatest(0.0, lf.yhat * sc.m) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS p50,
+  CAST(round(CAST(greatest(0.0, lf.yhat * sc.m + 1.2815515655 * coalesce(sc.residual_std, sp.sb))
+               AS DECIMAL(38, 10)), 2) AS DOUBLE) AS p90
 FROM sc JOIN sp USING (tenant_id) JOIN lf USING (tenant_id)
 """
 
