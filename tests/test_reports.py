@@ -39,3 +39,12 @@ def test_report_matches_sql_on_odd_rows(spark, data_dir, name, job, sql):
     import os
     odd = os.path.join(data_dir, "odd")
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", [
+    ("category_monthly", R.category_monthly, R.CATEGORY_MONTHLY_SQL),
+    ("region_mismatch", R.region_mismatch, R.REGION_MISMATCH_SQL),
+    ("repeated_batches", R.repeated_batches, R.REPEATED_BATCHES_SQL),
+])
+def test_added_reports_match_sql(spark, sf_mid, name, job, sql):
+    assert_matches_sql(job(spark, sf_mid), sf_mid, sql)

@@ -184,3 +184,59 @@ def date_dimension(facts: DataFrame) -> DataFrame:
     """One calendar row per tenant and observed sale date."""
     d = facts.select(KEY, "date_id").distinct()
     return d.select(KEY, "date_id", *calendar_columns(F.col("date_id")))
+
+
+def category_monthly(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per tenant, product category and month with the change from the previous month.
+
+    Facts are reduced to (tenant, product, month) before the product join; the
+    month-over-month window runs per (tenant, category) over at most one row per month.
+    """
+    per = (facts.groupBy(KEY, "product_id", F.date_format("date_id", "yyyy-MM").alias("period"))
+           .agg(F.sum("total_amount").alias("rev"), F.sum("quantity").alias("units")))
+    j = per.join(products.select(KEY, "product_id", "category"), [KEY, "product_id"], "inner")
+    m = j.groupBy(KEY, "category", "period").agg(F.sum("rev").alias("rev"),
+                                                 F.sum("units").cast("long").alias("units"))
+    w = Window.partitionBy(KEY, "category").orderBy("period")
+    prev = F.lag("rev").over(w)
+    return m.select(KEY, "category", "period", money_round("rev").alias("revenue"), "units",
+                    money_round(F.col("rev") - prev).alias("change"),
+                    F.when(prev != 0, F.round((F.col("rev") - prev) / F.abs(prev) * 100, 1)
+                           .cast("double")).alias("change_pct"))
+
+
+def region_mismatch(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales whose recorded region differs from the customer's stored region, per pair.
+
+    The region report groups by the sale's region while exports use the customer's;
+    this shows where the two disagree (text compared exactly).
+    """
+    agg = facts.groupBy(KEY, "customer_id", F.col("region").alias("sale_region")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"))
+    c = customers.select(KEY, "customer_id", F.col("region").alias("customer_region"))
+    j = agg.join(c, [KEY, "customer_id"], "inner").where(
+        F.col("sale_region") != F.col("customer_region"))
+    return (j.groupBy(KEY, "sale_region", "customer_region")
+            .agg(F.sum("n").cast("long").alias("sales"), money_round(F.sum("rev")).alias("revenue"),
+                 F.count(F.lit(1)).alias("customers")))
+
+
+CONTENT = ["date_id", "product_id", "customer_id", "quantity", "unit_price", "total_amount",
+           "region"]
+
+
+def repeated_batches(facts: DataFrame) -> DataFrame:
+    """Stored sale lines whose content appears more than once under different sale ids.
+
+    A re-uploaded batch is stored again with new sale ids; per tenant this counts
+    the extra copies and the revenue they add.
+    """
+    g = facts.groupBy(KEY, *CONTENT).agg(F.count(F.lit(1)).alias("copies"),
+                                         F.min("loaded_at").alias("first_loaded"),
+                                         F.max("loaded_at").alias("last_loaded"))
+    rep = g.where(F.col("copies") > 1)
+    return rep.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("repeated_lines"),
+        F.sum(F.col("copies") - 1).cast("long").alias("extra_copies"),
+        money_round(F.sum((F.col("copies") - 1) * F.col("total_amount"))).alias("extra_revenue"),
+        F.min("first_loaded").alias("first_loaded"), F.max("last_loaded").alias("last_loaded"))

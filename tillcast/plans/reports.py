@@ -297,3 +297,49 @@ SELECT k.tenant_id, k.user_id, coalesce(a.n, 0) > 0 AS has_data, coalesce(a.n, 0
        r.latest_run_id
 FROM app_clients k LEFT JOIN a USING (tenant_id) LEFT JOIN r USING (tenant_id)
 """
+
+
+def category_monthly(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reports.category_monthly(wh.fact_sales, wh.dim_products)
+
+
+CATEGORY_MONTHLY_SQL = """
+WITH m AS (
+  SELECT f.tenant_id, p.category, strftime(f.date_id, '%Y-%m') AS period, sum(f.total_amount) AS rev,
+         CAST(sum(f.quantity) AS BIGINT) AS units
+  FROM fact_sales f JOIN dim_products p USING (tenant_id, product_id) GROUP BY 1, 2, 3),
+l AS (SELECT *, lag(rev) OVER (PARTITION BY tenant_id, category ORDER BY period) AS prev FROM m)
+SELECT tenant_id, category, period, round(rev, 2) AS revenue, units, round(rev - prev, 2) AS change,
+       CASE WHEN prev <> 0 THEN CAST(round(CAST((rev - prev) * 100 / abs(prev) AS DECIMAL(38, 6)), 1)
+                                 AS DOUBLE) END AS change_pct
+FROM l
+"""
+
+
+def region_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reports.region_mismatch(wh.fact_sales, wh.dim_customers)
+
+
+REGION_MISMATCH_SQL = """
+SELECT f.tenant_id, f.region AS sale_region, c.region AS customer_region, count(*) AS sales,
+       round(sum(f.total_amount), 2) AS revenue, count(DISTINCT f.customer_id) AS customers
+FROM fact_sales f JOIN dim_customers c USING (tenant_id, customer_id)
+WHERE f.region <> c.region GROUP BY 1, 2, 3
+"""
+
+
+def repeated_batches(spark: SparkSession, root: str) -> DataFrame:
+    return reports.repeated_batches(Warehouse(spark, root).fact_sales)
+
+
+REPEATED_BATCHES_SQL = """
+WITH g AS (SELECT tenant_id, date_id, product_id, customer_id, quantity, unit_price, total_amount, region,
+                  count(*) AS copies, min(loaded_at) AS fl, max(loaded_at) AS ll
+           FROM fact_sales GROUP BY ALL HAVING count(*) > 1)
+SELECT tenant_id, count(*) AS repeated_lines, CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
+       round(sum((copies - 1) * total_amount), 2) AS extra_revenue, min(fl) AS first_loaded,
+       max(ll) AS last_loaded
+FROM g GROUP BY 1
+"""
