@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_from_text, date_or_null
@@ -22,7 +22,7 @@ from tillcast.sources.landing import (ADHOC_DATE_ALIASES, ADHOC_REVENUE_SOURCES,
                                       QUALITY_DATE_ALIASES, QUALITY_PRICE_ALIASES,
                                       QUALITY_QUANTITY_ALIASES, QUALITY_REVENUE_ALIASES,
                                       UPLOAD_DATE_ALIASES, UPLOAD_REVENUE_SOURCES, admit_files,
-                                      cell, distinct_lines, first_present, has_clash,
+                                      cell, first_present, has_clash, lines_of,
                                       normalized_header, position_of)
 
 PRODUCT_PAIR = "quantity*unit_price"
@@ -53,7 +53,7 @@ def seed_lines(files: DataFrame, rows: DataFrame, source: str,
     """Distinct lines of one seed source with the named cells (null when missing)."""
     h = normalized_header("plain")
     f = files.where(F.col("source") == source).select("upload_id", "tenant_id", h.alias("h"))
-    lines = distinct_lines(rows).join(f, "upload_id")
+    lines = lines_of(rows, f)
     return lines.select("upload_id", "tenant_id", "line_no",
                         *[cell(F.col("cells"), position_of(F.col("h"), c)).alias(c)
                           for c in columns])
@@ -126,13 +126,14 @@ def clean_sales(files: DataFrame, rows: DataFrame, products: DataFrame,
               .when(F.col("_p").isNull(), "unknown_product")
               .when(F.col("_c").isNull(), "unknown_customer"))
     checked = j.withColumn("reason", reason)
-    # Among lines passing every other check, the first per sale id is accepted.
-    first = keep_first(checked.where(F.col("reason").isNull()), ["tenant_id", "sale_id"],
-                       ["upload_id", "line_no"], []).withColumn("_first", F.lit(True))
-    out = checked.join(first, ["tenant_id", "sale_id", "upload_id", "line_no"], "left")
-    reason = F.when(F.col("reason").isNull() & F.col("_first").isNull(), "duplicate_id") \
-        .otherwise(F.col("reason"))
-    out = out.withColumn("reason", reason)
+    # Among lines passing every other check, the first per sale id is accepted.  The
+    # window holds the lines of one sale id (lines without an id get a key of their own).
+    key = F.coalesce(F.col("sale_id"), F.format_string("#%d:%d", "upload_id", "line_no"))
+    w = Window.partitionBy("tenant_id", key)
+    order = F.struct("upload_id", "line_no")
+    first_ok = F.min(F.when(F.col("reason").isNull(), order)).over(w)
+    out = checked.withColumn("reason", F.when(F.col("reason").isNull() & (order != first_ok),
+                                              F.lit("duplicate_id")).otherwise(F.col("reason")))
     accepted = F.col("reason").isNull()
     return out.select("upload_id", "line_no", "tenant_id",
                       F.when(accepted, "accepted").otherwise("rejected").alias("status"),
@@ -221,7 +222,7 @@ def upload_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
         position_of(h, F.col("revenue_source")).alias("p_rev"),
         *[F.array_contains(h, c).alias(f"has_{c}") for c in UPLOAD_CELLS],
         *[position_of(h, c).alias(f"p_{c}") for c in UPLOAD_CELLS])
-    lines = distinct_lines(rows).join(prof, "upload_id")
+    lines = lines_of(rows, prof)
     keep = ["upload_id", "tenant_id", "received_at", "line_no", "file_reason", "date_column",
             "revenue_source", *[f"has_{c}" for c in UPLOAD_CELLS]]
     cells = F.col("cells")
@@ -253,7 +254,7 @@ def resolve_date(files: DataFrame, rows: DataFrame) -> DataFrame:
          .select("upload_id", h.alias("h"))
          .withColumn("date_column", first_present(F.col("h"), UPLOAD_DATE_ALIASES))
          .where(F.col("date_column").isNotNull()))
-    lines = distinct_lines(rows).join(f, "upload_id")
+    lines = lines_of(rows, f)
     d = date_or_null(cell(F.col("cells"), position_of(F.col("h"), F.col("date_column"))))
     return (lines.select("upload_id", "line_no", "date_column", d.alias("date"))
             .where(F.col("date").isNotNull()))
@@ -270,7 +271,7 @@ def resolve_revenue(files: DataFrame, rows: DataFrame) -> DataFrame:
                  position_of(F.col("h"), F.col("revenue_source")).alias("p_rev"),
                  position_of(F.col("h"), "quantity").alias("p_q"),
                  position_of(F.col("h"), "unit_price").alias("p_p"))
-    lines = distinct_lines(rows).join(f, "upload_id")
+    lines = lines_of(rows, f)
     t = lines.select("upload_id", "line_no", "revenue_source",
                      *[strip_ws(cell(F.col("cells"), F.col(p))).alias(p.replace("p_", "t_"))
                        for p in ("p_rev", "p_q", "p_p")])
@@ -380,7 +381,7 @@ def adhoc_daily(files: DataFrame, rows: DataFrame) -> DataFrame:
          .withColumn("date_column", first_present(F.col("h"), ADHOC_DATE_ALIASES))
          .withColumn("revenue_source", revenue_source(F.col("h"), ADHOC_REVENUE_SOURCES))
          .where(F.col("date_column").isNotNull() & F.col("revenue_source").isNotNull()))
-    lines = distinct_lines(rows).join(f, "upload_id")
+    lines = lines_of(rows, f)
     d = date_or_null(cell(F.col("cells"), position_of(F.col("h"), F.col("date_column"))))
     rev = _revenue(F.col("cells"), F.col("h"), F.col("revenue_source"), False)
     return (lines.select("upload_id", "tenant_id", d.alias("ds"), rev.alias("revenue"))
@@ -416,7 +417,7 @@ def quality_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
         "upload_id", "date_column", "revenue_column", "rev_single",
         *[position_of(hh, F.col(c)).alias(f"p_{c}")
           for c in ("date_column", "rev_single", "qty_col", "price_col")])
-    lines = distinct_lines(rows).join(prof, "upload_id")
+    lines = lines_of(rows, prof)
     cells = F.col("cells")
     t = lines.select("upload_id", "line_no", "date_column", "revenue_column", "rev_single",
                      *[strip_ws(cell(cells, F.col(f"p_{c}"))).alias(f"t_{c}")

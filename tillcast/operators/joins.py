@@ -1,0 +1,23 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side (in rows) that is broadcast to every task.
+BROADCAST_ROWS = 100_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a large table to a per-key lookup table (one row per file, per tenant, ...).
+
+    The lookup side is counted first: when it has at most ``max_rows`` rows it is
+    broadcast, so the large side keeps its partitioning (and its parallelism) and is
+    never shuffled or skewed by a hot key; above the bound it is an ordinary
+    shuffled join that adaptive execution can split when a key is skewed.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

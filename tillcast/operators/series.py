@@ -41,13 +41,25 @@ def daily_series(facts: DataFrame, keys: Sequence[str] | None = None,
 
 
 def fill_days(daily: DataFrame, keys: Sequence[str] | None = None, end=None) -> DataFrame:
-    """Zero-fill ``(keys, ds, y)`` daily totals between each key's first and last day."""
+    """Zero-fill ``(keys, ds, y)`` daily totals between each key's first and last day.
+
+    Each day with sales generates the empty days up to its successor (a window over
+    the key's daily rows), so the facts are aggregated once and no spine is joined.
+    ``end`` optionally extends every series to a shared last day.
+    """
     k = _keys(keys)
-    last = F.max("ds") if end is None else F.greatest(F.max("ds"), F.lit(end).cast("date"))
-    spine = (daily.groupBy(*k).agg(F.min("ds").alias("lo"), last.alias("hi"))
-             .select(*k, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("ds")))
-    return (spine.join(daily.select(*k, "ds", F.col("y").alias("_y")), [*k, "ds"], "left")
-            .select(*k, "ds", F.coalesce(F.col("_y").cast("double"), F.lit(0.0)).alias("y")))
+    w = Window.partitionBy(*k).orderBy("ds")
+    nxt = F.lead("ds").over(w)
+    if end is not None:
+        nxt = F.coalesce(nxt, F.date_add(F.greatest(F.lit(end).cast("date"), F.col("ds")), 1))
+    d = daily.select(*k, "ds", F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"),
+                     nxt.alias("_next"))
+    empty_days = F.when(F.col("_next") > F.date_add("ds", 1),
+                        F.sequence(F.date_add("ds", 1), F.date_sub("_next", 1),
+                                   F.expr("INTERVAL 1 DAY"))).otherwise(F.array().cast("array<date>"))
+    days = F.concat(F.array(F.struct(F.col("ds").alias("ds"), F.col("y").alias("y"))),
+                    F.transform(empty_days, lambda x: F.struct(x.alias("ds"), F.lit(0.0).alias("y"))))
+    return d.select(*k, F.explode(days).alias("_d")).select(*k, "_d.ds", "_d.y")
 
 
 def series_window(keys: Sequence[str] | None = None):

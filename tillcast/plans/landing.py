@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, quality
 from tillcast.sources import landing
+from tillcast.session import reliable
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -94,7 +95,9 @@ def clean_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def _valid(spark, root):
     _, files, rows = _landing(spark, root)
-    return cleaning.valid_upload_lines(files, rows)
+    # Parsed once, then used for the file decisions and the line rows.
+    lines = reliable(cleaning.upload_lines(files, rows))
+    return cleaning.valid_upload_lines(files, rows, lines)
 
 
 def derive_products(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +123,7 @@ def new_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     _, files, rows = _landing(spark, root)
-    return quality.quality_report(files, rows)
+    return quality.quality_report(files, rows, reliable(cleaning.quality_lines(files, rows)))
 
 
 def quality_clean(spark: SparkSession, root: str) -> DataFrame:

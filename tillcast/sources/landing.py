@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import cell_or_null, header_plain, header_upload
+from tillcast.operators.joins import lookup_join
 
 MAX_BYTES = 10 * 1024 * 1024
 SEED_SOURCES = ("seed_products", "seed_customers", "seed_sales")
@@ -107,14 +108,31 @@ def raw_cell(cells: Column, pos: Column) -> Column:
 
 
 def distinct_lines(rows: DataFrame) -> DataFrame:
-    """One row per (upload_id, line_no); repeated deliveries of a line are identical copies."""
-    return rows.dropDuplicates(["upload_id", "line_no"])
+    """One row per (upload_id, line_no); repeated deliveries of a line are identical copies.
+
+    The lines are hash-partitioned by (file, line) into the configured number of
+    shuffle partitions first; the de-duplication reuses that partitioning, and the
+    explicit count keeps the CPU-heavy cell parsing that follows spread over all
+    cores even when the raw lines are few bytes (adaptive execution would merge
+    small shuffle blocks into one task).
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "upload_id", "line_no").dropDuplicates(["upload_id", "line_no"])
+
+
+def lines_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Distinct lines of the given files, each with its file's columns.
+
+    Lines are matched to the (small) per-file table first, so only lines of the
+    selected files are shuffled for de-duplication.
+    """
+    return distinct_lines(lookup_join(rows, files, "upload_id"))
 
 
 def file_records(files: DataFrame, rows: DataFrame, profile_of: Column) -> DataFrame:
     """Long text records: one row per distinct line and header position."""
     f = files.select("upload_id", "tenant_id", "source", profile_of.alias("h"))
-    lines = distinct_lines(rows).join(f, "upload_id")
+    lines = lines_of(rows, f)
     return (lines.select("upload_id", "tenant_id", "source", "line_no", "cells",
                          F.posexplode("h").alias("p", "column"))
             .select("tenant_id", "source", "upload_id", "line_no",
