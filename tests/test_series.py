@@ -19,6 +19,7 @@ CASES = [
     ("robust_zscore", P.robust_zscore, P.ROBUST_ZSCORE_SQL),
     ("list_events", P.list_events, P.LIST_EVENTS_SQL),
     ("recent_anomalies", P.recent_anomalies, P.RECENT_ANOMALIES_SQL),
+    ("series_summary", P.series_summary, P.SERIES_SUMMARY_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_week, is_weekend
+from tillcast.functions.money import round_half_up
 
 KEYS = ("tenant_id",)
 
@@ -176,5 +177,5 @@ def series_summary(series: DataFrame, tenants: DataFrame, keys: Sequence[str] |
     return (tenants.join(agg, k, "left")
             .select(*k, F.when(n.isNull(), "no_data").otherwise("ready").alias("status"),
                     algorithm.alias("algorithm"), "training_start", "training_end", "training_days",
-                    F.round("mean", 2).alias("mean_daily_revenue"),
-                    F.round(F.when(~F.isnan("std"), F.col("std")), 2).alias("std_daily_revenue")))
+                    round_half_up("mean").alias("mean_daily_revenue"),
+                    round_half_up(F.when(~F.isnan("std"), F.col("std"))).alias("std_daily_revenue")))

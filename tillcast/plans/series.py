@@ -165,3 +165,18 @@ UNION ALL
 SELECT tenant_id, 'earliest', CAST(rn_old AS INTEGER), id, date, severity, description
 FROM r WHERE rn_old <= 5
 """
+
+
+SERIES_SUMMARY_SQL = "WITH " + SERIES_CTE + """,
+t AS (SELECT tenant_id FROM app_clients UNION SELECT tenant_id FROM fact_sales),
+a AS (SELECT tenant_id, min(ds) AS training_start, max(ds) AS training_end,
+             CAST(count(*) AS INTEGER) AS training_days,
+             CAST(round(CAST(avg(y) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS mean_daily_revenue,
+             CAST(round(CAST(stddev_samp(y) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS std_daily_revenue
+      FROM ser GROUP BY 1)
+SELECT t.tenant_id, CASE WHEN a.training_days IS NULL THEN 'no_data' ELSE 'ready' END AS status,
+       CASE WHEN a.training_days IS NULL THEN NULL WHEN a.training_days >= 14 THEN 'holt_winters'
+            ELSE 'moving_average' END AS algorithm,
+       a.training_start, a.training_end, a.training_days, a.mean_daily_revenue, a.std_daily_revenue
+FROM t LEFT JOIN a USING (tenant_id) WHERE t.tenant_id IS NOT NULL
+"""
