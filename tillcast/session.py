@@ -78,3 +78,17 @@ def reliable(df):
     path = new_run_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread_by(df, *keys):
+    """Hash-partition rows by ``keys`` into an explicit number of partitions.
+
+    Used before CPU-heavy per-group Python work (model fits, bootstrap draws) whose
+    input is small in bytes: adaptive execution sizes shuffle partitions by bytes
+    and would merge such input into very few tasks.  A later ``groupBy(keys)``
+    reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                4 * spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
