@@ -28,6 +28,7 @@ def rows_df(spark, rows):
 @pytest.mark.parametrize("name,job,sql", [
     ("admit_files", P.admit_files, P.ADMIT_FILES_SQL),
     ("keep_first", P.keep_first, P.KEEP_FIRST_SQL),
+    ("warehouse_quality", P.warehouse_quality, P.WAREHOUSE_QUALITY_SQL),
 ])
 def test_landing_job_matches_sql(spark, sf_mid, name, job, sql):
     assert_matches_sql(job(spark, sf_mid), sf_mid, sql)

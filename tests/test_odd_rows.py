@@ -13,6 +13,7 @@ from test_series import CASES as SERIES_CASES
 CASES = REPORT_CASES + SERIES_CASES + RUN_CASES + [
     ("admit_files", LANDING.admit_files, LANDING.ADMIT_FILES_SQL),
     ("keep_first", LANDING.keep_first, LANDING.KEEP_FIRST_SQL),
+    ("warehouse_quality", LANDING.warehouse_quality, LANDING.WAREHOUSE_QUALITY_SQL),
 ]
 
 

@@ -134,3 +134,30 @@ def quality_clean(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_quality(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return quality.warehouse_quality(wh.fact_sales, wh.tenants())
+
+
+WAREHOUSE_QUALITY_SQL = """
+WITH d AS (SELECT tenant_id, date_id AS ds, sum(total_amount) AS tot FROM fact_sales GROUP BY 1, 2),
+neg AS (SELECT tenant_id, count(*) FILTER (WHERE tot < 0) AS negd FROM d GROUP BY 1),
+b AS (SELECT tenant_id, min(ds) AS lo, max(ds) AS hi FROM d GROUP BY 1),
+s AS (SELECT tenant_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS ds FROM b),
+ser AS (SELECT s.tenant_id, s.ds, greatest(0.0, coalesce(CAST(d.tot AS DOUBLE), 0.0)) AS y
+        FROM s LEFT JOIN d USING (tenant_id, ds)),
+m AS (SELECT tenant_id, median(y) AS med, stddev_samp(y) AS sd FROM ser GROUP BY 1),
+mad AS (SELECT ser.tenant_id, median(abs(y - med)) AS mad FROM ser JOIN m USING (tenant_id) GROUP BY 1),
+st AS (SELECT m.*, CASE WHEN mad <> 0 THEN mad WHEN sd IS NOT NULL AND sd <> 0 THEN sd ELSE 1.0 END AS scale
+       FROM m JOIN mad USING (tenant_id)),
+z AS (SELECT ser.tenant_id, y, abs(y - med) / (scale + 1e-8) * 0.6745 AS zscore
+      FROM ser JOIN st USING (tenant_id)),
+agg AS (SELECT tenant_id, count(*) AS days, count(*) FILTER (WHERE y = 0) AS zero,
+               count(*) FILTER (WHERE zscore > 5) AS ext FROM z GROUP BY 1),
+pen AS (SELECT tenant_id,
+          CASE WHEN zero * 100.0 / days > 50 THEN least(15, floor(zero * 100.0 / days * 0.2)) ELSE 0 END
+          + CASE WHEN days < 14 THEN 15 ELSE 0 END
+          + CASE WHEN days >= 7 THEN least(10, 2 * ext) ELSE 0 END AS p FROM agg),
+t AS (SELECT tenant_id FROM app_clients UNION SELECT tenant_id FROM fact_sales)
+SELECT t.tenant_id,
+       CASE WHEN pen.p IS NULL THEN 0
+            ELSE CAST(least(100, greatest(0, 100 - least(10, neg.negd) - pen.p)) AS INTEGER) END AS score
+FROM t LEFT JOIN neg USING (tenant_id) LEFT JOIN pen USING (tenant_id) WHERE t.tenant_id IS NOT NULL
+"""
