@@ -101,3 +101,10 @@ def test_export_sales_files(spark, sf_small):
     with open(sorted(files)[0], encoding="utf-8") as fh:
         header = fh.readline().strip()
     assert header.startswith("sale_id,date_id,product")
+
+
+@pytest.mark.parametrize("name", ["export_sales", "export_forecast"])
+def test_exports_match_sql(spark, sf_mid, name):
+    from conftest import assert_matches_sql
+    assert_matches_sql(getattr(store, name)(spark, sf_mid), sf_mid,
+                       getattr(store, name.upper() + "_SQL"))

@@ -373,11 +373,14 @@ def export_sales(spark: SparkSession, root: str, out: str | None = None) -> Data
     (detail.repartitionByRange("tenant_id", "date_id", "sale_id")
      .sortWithinPartitions("tenant_id", "date_id", "sale_id")
      .write.mode("overwrite").partitionBy("tenant_id")
-     .csv(out, header=True, escape='"', emptyValue="", dateFormat="yyyy-MM-dd"))
+     .csv(out, header=True, escape='"', emptyValue="", dateFormat="yyyy-MM-dd",
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
     schema = ("sale_id string, date_id date, product string, category string, customer string, "
               "region string, quantity long, unit_price decimal(18,4), total_amount decimal(18,4), "
               "tenant_id string")
-    back = spark.read.schema(schema).csv(out, header=True, escape='"', dateFormat="yyyy-MM-dd")
+    back = spark.read.schema(schema).csv(out, header=True, escape='"', dateFormat="yyyy-MM-dd",
+                                         ignoreLeadingWhiteSpace=False,
+                                         ignoreTrailingWhiteSpace=False)
     return back.select("tenant_id", "sale_id", "date_id", "product", "category", "customer",
                        "region", "quantity", "unit_price", "total_amount")
 
@@ -392,8 +395,25 @@ def export_forecast(spark: SparkSession, root: str, out: str | None = None) -> D
                          F.col("yhat_upper").alias("upper"))
     (rows.drop("run_id").repartition("tenant_id").sortWithinPartitions("tenant_id", "date")
      .write.mode("overwrite").partitionBy("tenant_id")
-     .csv(f"{out}/forecasts", header=True, emptyValue="", dateFormat="yyyy-MM-dd"))
+     .csv(f"{out}/forecasts", header=True, emptyValue="", dateFormat="yyyy-MM-dd",
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
     (src.tenants().join(src.forecast_runs.select("tenant_id").distinct(), "tenant_id", "left_anti")
      .withColumn("status", F.lit("not_found"))
      .write.mode("overwrite").csv(f"{out}/not_found", header=True))
     return rows
+
+
+EXPORT_SALES_SQL = """
+SELECT f.tenant_id, f.sale_id, f.date_id, p.name AS product, p.category, c.name AS customer,
+       c.region, f.quantity, f.unit_price, f.total_amount
+FROM fact_sales f JOIN dim_products p USING (tenant_id, product_id)
+JOIN dim_customers c USING (tenant_id, customer_id)
+"""
+
+EXPORT_FORECAST_SQL = """
+WITH lr AS (SELECT * FROM forecast_runs r
+            WHERE id = (SELECT max(id) FROM forecast_runs r2 WHERE r2.tenant_id = r.tenant_id))
+SELECT lr.tenant_id, lr.id AS run_id, v.ds AS date, v.yhat AS forecast, v.yhat_lower AS lower,
+       v.yhat_upper AS upper
+FROM lr JOIN (SELECT DISTINCT * FROM forecast_values) v ON v.run_id = lr.id
+"""
