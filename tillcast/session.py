@@ -48,13 +48,10 @@ def scratch_root(spark: SparkSession) -> str:
     and registered, so executors and the driver agree on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
     if not root:
         import tempfile
         root = tempfile.mkdtemp(prefix="tillcast-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -89,6 +86,17 @@ def spread_by(df, *keys):
     reuses this partitioning without another shuffle.
     """
     spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                4 * spark.sparkContext.defaultParallelism)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * _cores(spark))
     return df.repartition(parts, *keys)
+
+
+def _cores(spark) -> int:
+    """Task slots of the application (default parallelism), or 8 when not known."""
+    value = spark.conf.get("spark.default.parallelism", None)
+    if value:
+        return int(value)
+    try:
+        return spark.sparkContext.defaultParallelism
+    except (AttributeError, NotImplementedError):
+        # Sessions without a local SparkContext (Spark Connect) do not expose it.
+        return 8
