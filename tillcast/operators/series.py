@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_week, is_weekend
 from tillcast.functions.money import round_half_up
+from tillcast.operators.joins import lookup_join
 
 KEYS = ("tenant_id",)
 
@@ -90,9 +91,9 @@ def holiday_days(holidays: DataFrame, country: str = "US") -> DataFrame:
 def flag_holidays(days: DataFrame, holidays: DataFrame, country: str = "US") -> DataFrame:
     """Add ``is_holiday`` (1/0) to rows with a ``ds`` column."""
     h = holiday_days(holidays, country).withColumn("is_holiday", F.lit(1))
-    # The holiday calendar has a handful of rows per country and year; broadcasting it is
-    # bounded by the calendar, never by the sales volume.
-    return (days.join(F.broadcast(h), "ds", "left")
+    # A holiday calendar has a handful of rows per year; it is broadcast after a row
+    # count check, never because of its name.
+    return (lookup_join(days, h, "ds", "left")
             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(0)).cast("int")))
 
 
