@@ -48,3 +48,10 @@ def test_report_matches_sql_on_odd_rows(spark, data_dir, name, job, sql):
 ])
 def test_added_reports_match_sql(spark, sf_mid, name, job, sql):
     assert_matches_sql(job(spark, sf_mid), sf_mid, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_inactive_accounts_match_sql(spark, data_dir, folder):
+    import os
+    root = os.path.join(data_dir, folder)
+    assert_matches_sql(R.inactive_accounts(spark, root), root, R.INACTIVE_ACCOUNTS_SQL)

@@ -343,3 +343,13 @@ SELECT tenant_id, count(*) AS repeated_lines, CAST(sum(copies - 1) AS BIGINT) AS
        max(ll) AS last_loaded
 FROM g GROUP BY 1
 """
+
+
+INACTIVE_ACCOUNTS_SQL = """
+WITH u AS (SELECT id, email, TRY_CAST(trim(last_activity_at) AS TIMESTAMPTZ) AS la FROM app_users
+           WHERE role = 'client' AND status = 'approved'),
+d AS (SELECT id, email, la,
+             CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(la)) / 86400000000.0)
+                  AS BIGINT) AS idle_days FROM u WHERE la IS NOT NULL)
+SELECT id, email, CAST(la AS TIMESTAMP) AS last_activity, idle_days FROM d WHERE idle_days >= 30
+"""
