@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,10 +59,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("s3", "hdfs", "gs", "abfs")) else "/".join(p.strip("/") for p in parts)
-
-
 def reliable(df):
     """Materialise a DataFrame as Parquet in the shared scratch folder and read it back.
 
