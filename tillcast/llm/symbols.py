@@ -15,6 +15,10 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 # Low bits of a window's sort key that hold a position; longer texts do not fit in a batch.
 POSITION_BITS = 28
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
+# Bytes with A-Z in lower case; all other ASCII but digits and letters separates words.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+PUNCTUATION = bytes(b for b in range(128) if not (48 <= b < 58 or 97 <= b < 123))
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20
