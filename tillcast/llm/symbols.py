@@ -21,6 +21,14 @@ LOWER[65:91] += 32
 PUNCTUATION = bytes(b for b in range(128) if not (48 <= b < 58 or 97 <= b < 123))
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a text column, and where each text starts in them (with the last end)."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with about ``limit`` bytes of text each time, at least one row.
@@ -29,12 +37,9 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = 1 << 20
     in them (with the end of the last one).  A null text is empty.
     """
     for batch in batches:
-        texts = batch.column("text").fill_null("").cast(pa.large_binary())
-        _, offsets, data = texts.buffers()
-        ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+        data, ends = text_bytes(batch.column("text"))
         row = 0
-        while row < len(texts):
+        while row < len(batch):
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
             yield (batch.slice(row, stop - row), data[ends[row]:ends[stop]],
                    ends[row:stop + 1] - ends[row])
