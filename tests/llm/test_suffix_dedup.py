@@ -47,7 +47,8 @@ def expected(rows, length):
 def judged(spark, rows, length=100):
     docs = spark.createDataFrame([(d, t, 1, "x") for d, t in rows],
                                  "doc_id long, text string, start int, key string").repartition(4)
-    found = remove_repeated_bytes(docs, length).collect()
+    found = remove_repeated_bytes(docs, length, ["key"]).collect()
+    assert all(r["carried"]["key"] == "x" for r in found)
     return sorted(((*r[:4], bytes(r["kept"])) for r in found), key=repr)
 
 

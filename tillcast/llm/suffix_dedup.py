@@ -9,7 +9,7 @@ the strings of one anchor take several shards, each is searched in those before
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,9 @@ from tillcast.llm.staging import stage
 from tillcast.llm.symbols import BYTE_SYMBOLS, Passages, anchor_runs, text_blocks
 
 ANCHOR = 32
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 17
+# Blocks of this size keep the arrays of a task in the processor's cache.
+BLOCK_BYTES = 1 << 17
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -60,27 +62,24 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     the text did.  Stretches of the text are followed side by side, one step at a time.
     """
     n = len(text)
-    before = np.full(n, n, np.int64)
+    before = np.full(n + 1, n, np.int64)
     before[order[1:]] = order[:-1]
-    stretch = max(64, int(n ** 0.5) // 4)
-    at = np.arange(0, n, stretch)
-    stop = np.minimum(at + stretch, n)
-    length = np.zeros(len(at), np.int64)
-    out = np.zeros(n, np.int64)
     # Past the end the two sides hold different values, so nothing matches there.
-    padded = np.append(text.astype(np.int16), np.full(n + most + 1, -1, np.int16))
+    side, other_side = (np.append(text.astype(np.int16), np.full(most + 1, end, np.int16)) for end in (-1, -2))
+    at = np.arange(0, n, 96)
+    stop, other, length = np.minimum(at + 96, n), before[at], np.zeros(len(at), np.int64)
+    out = np.zeros(n, np.int64)
     while len(at):
-        other = before[at]
-        same = (length < most) & (other < n) & (at + length < n) & (
-            padded[at + length] == padded[np.minimum(other + length, n)])
+        same = (side[at + length] == other_side[other + length]) & (length < most)
         length += same
         done = np.flatnonzero(~same)
-        out[at[done]] = length[done]
-        length[done] = np.maximum(length[done] - 1, 0)
-        at[done] += 1
-        going = at < stop
-        if not going.all():
-            at, stop, length = at[going], stop[going], length[going]
+        now, shared = at[done], length[done]
+        out[now] = shared
+        length[done] = np.maximum(shared - 1, 0)
+        at[done], other[done] = now + 1, before[now + 1]
+        if (now + 1 == stop[done]).any():
+            going = at < stop
+            at, stop, other, length = at[going], stop[going], other[going], length[going]
     return out[order]
 
 
@@ -104,7 +103,7 @@ STRINGS = "key long, string binary, doc_id long, version long, start int, window
 def anchored_runs(texts: DataFrame, length: int) -> DataFrame:
     """Anchors of all strings of ``length`` bytes; a run of strings that share one is a row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, BLOCK_BYTES):
             first, count, key = anchor_runs(BYTE_SYMBOLS[data], offsets, min(ANCHOR, length), length)
             doc = np.searchsorted(offsets, first, "right") - 1
             take = pa.array(doc)
@@ -119,7 +118,7 @@ def anchored_runs(texts: DataFrame, length: int) -> DataFrame:
 def cut_strings(texts: DataFrame, length: int) -> DataFrame:
     """The text that the strings of each run cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, BLOCK_BYTES):
             runs = part.column("runs")
             doc = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy(zero_copy_only=False))
             key, start, windows = (runs.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
@@ -147,8 +146,8 @@ def search_shards(strings: DataFrame, length: int) -> DataFrame:
         known = (None, np.zeros(0, np.uint64))
         held, size = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                held.append(batch.slice(at, 2000))
+            for at in range(0, len(batch), 500):
+                held.append(batch.slice(at, 500))
                 size += held[-1].column("string").nbytes
                 if size > SHARD_BYTES:
                     out, known = search(held, known)
@@ -192,24 +191,25 @@ def search_shards(strings: DataFrame, length: int) -> DataFrame:
     return strings.mapInArrow(run, "key long, digest long, first struct<doc_id:long,start:int>, repeats array<int>")
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller doc_id or further up in the same one; the
     input is judged, not what is left, and strings never cross documents.  Returns doc_id,
-    n_bytes, n_removed, n_spans (unbroken stretches removed) and kept (the bytes left).
+    n_bytes, n_removed, n_spans (unbroken stretches removed), kept (the bytes left) and
+    carried, a struct of the columns named in ``carry``.
 
     A null text is empty.  Rows with the same doc_id are judged by the place in their text,
     so equal rows keep the same.  A row without doc_id keeps everything and is no source.
-    Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    runs = anchored_runs(texts.where("doc_id is not null"), length)
+    carried = F.struct(F.lit(None).cast("int").alias("none"), *carry)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"), carried.alias("carried"))
+    runs = anchored_runs(texts.drop("carried").where("doc_id is not null"), length)
     several = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     shared = stage(runs.join(several, "key"), "shared-anchors")
     per_document = shared.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("key", "start", "windows")).alias("runs"))
-    strings = stage(cut_strings(texts.join(per_document, ["doc_id", "version"]), length)
+    strings = stage(cut_strings(texts.drop("carried").join(per_document, ["doc_id", "version"]), length)
                     .withColumn("digest", F.xxhash64("string")), "shared-strings")
 
     distinct = strings.groupBy("key", "digest", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -226,7 +226,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     lost = stage(lost, "repeated-strings")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_blocks(batches):
+        for part, data, offsets in text_blocks(batches, BLOCK_BYTES):
             removed, spans, kept = [], [], []
             for row, runs in enumerate(part.column("lost")):
                 own = data[offsets[row]:offsets[row + 1]]
@@ -243,11 +243,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                 kept.append(own.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary()), part.column("carried")],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
 
     return texts.join(lost, ["doc_id", "version"], "left").mapInArrow(
-        keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, "
+              f"carried {dict(texts.dtypes)['carried']}")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
