@@ -24,6 +24,7 @@ SHINGLE = 5
 BANDS, ROWS = 32, 4
 VALUES = BANDS * ROWS
 DIGEST_BITS = 44
+BLOCK_BYTES = 1 << 20
 
 
 def shingle_bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,20 +119,20 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, version long, content long, bands array<long>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of contents whose bags overlap by at least ``least``."""
+def measured_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The similarity of each pair (a, b) of contents, from their bags."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = sum(np.diff(text_bytes(batch.column(k))[1]) for k in ("text_a", "text_b"))
             edges = np.flatnonzero(np.diff(np.cumsum(size) >> 20)) + 1
             for part in np.split(np.arange(len(batch)), edges) if len(batch) else ():
                 part = batch.slice(part[0], len(part))
-                same = overlap(part.column("text_a"), part.column("text_b")) >= least
-                yield part.select(["a", "b"]).filter(pa.array(same))
+                yield part.select(["a", "b"]).append_column("similarity", pa.array(
+                    overlap(part.column("text_a"), part.column("text_b"))))
 
     side = lambda k: texts.select(F.col("content").alias(k), F.col("text").alias(f"text_{k}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        run, "a long, b long")
+        run, "a long, b long, similarity double")
 
 
 def overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -147,15 +148,72 @@ def overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
     return common / np.maximum(total - common, 1)
 
 
-def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> DataFrame:
+def compared_families(open_: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between classes whose texts share a band, from a comparison of whole families.
+
+    A family is what such bands connect.  Its texts are dealt into blocks of about
+    ``BLOCK_BYTES``; each pair of blocks is one small group.  Only links that join two
+    classes are returned, so there are fewer than texts in each group.
+    """
+    bands = open_.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d"),
+                                      F.min("content").alias("a")).where("c < d").select("band", "a")
+    mixed = stage(open_.join(bands, "band").select("content", "component", "a").distinct(), "mixed-bands")
+    families = components(mixed.select("a", F.col("content").alias("b"))).toDF("content", "family")
+    members = (mixed.select("content", F.col("component").alias("class")).distinct()
+               .join(families, "content").join(texts, "content"))
+    size = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
+    block = F.pmod(F.xxhash64("content"), F.greatest("blocks", F.lit(1)))
+    groups = (members.join(size, "family").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("blocks", F.lit(1)) - 1)))
+              .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "content", "class", "text"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        data, offsets = text_bytes(table.column("text").combine_chunks())
+        bags, count, _ = shingle_bags(data[offsets[0]:offsets[-1]], offsets - offsets[0])
+        text, digest = text_of(bags), bags & np.uint64((1 << DIGEST_BITS) - 1)
+        total = np.bincount(text, count, len(table))
+        order = np.argsort(digest, kind="stable")
+        begin = np.searchsorted(digest[order], digest, "left")
+        n = np.searchsorted(digest[order], digest, "right") - begin
+        owner, times = text[order], count[order]
+        group = np.unique(table.column("class").to_numpy(), return_inverse=True)[1]
+        bounds, links = np.searchsorted(text, np.arange(len(table) + 1)), []
+        for row in range(len(table)):
+            own = slice(bounds[row], bounds[row + 1])
+            at = np.repeat(begin[own] - np.cumsum(n[own]) + n[own], n[own]) + np.arange(n[own].sum())
+            common = np.bincount(owner[at], np.minimum(times[at], np.repeat(count[own], n[own])), len(table))
+            alike = common >= least * (total + total[row] - common)
+            for other in np.flatnonzero(alike & (group != group[row])):
+                if group[other] != group[row]:
+                    links.append((row, other))
+                    group[group == group[other]] = group[row]
+        content = table.column("content").to_numpy()
+        pair = content[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": pair[:, 0], "b": pair[:, 1]})
+
+    return groups.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+
+
+def connected(bands: DataFrame, links: DataFrame) -> DataFrame:
+    """Component of each content that shares a band, alone or by its links."""
+    joined = components(links.select("a", "b")).withColumnRenamed("node", "content")
+    return stage(bands.select("content").distinct().join(joined, "content", "left")
+                 .select("content", F.coalesce("component", "content").alias("component")), "classes")
+
+
+def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 2) -> DataFrame:
     """Class of near duplicates of every document, as doc_id and class_id (its smallest doc_id).
 
     Documents of a class are connected by pairs whose bags of five-word shingles overlap by
     ``least``; case and punctuation do not count.  Copies with the same words are one text
-    for the search.  In each round every text is compared with one of those that share a
-    band with it and are not yet in its class, a different one each time; that joins large
-    groups at the cost of a few comparisons per text.  What then still shares a band across
-    classes is compared pair by pair, so no proposed pair is left out.
+    for the search.
+
+    Large groups are joined by a few comparisons per text: first with the text in most
+    company among those it shares a band with, then in each round with another one of them
+    that is not yet in its class.  Texts that still share a band across classes are compared
+    with all of their family, in blocks, so no link is lost.
 
     A text without words (also null) is a class of its own.  Rows of equal doc_id are judged
     by their texts; a row without doc_id gets the class of its copies or relatives, or null.
@@ -165,7 +223,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 3)
     contents = signed.where("content is not null").groupBy("content").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     bands = contents.select("content", F.explode("bands").alias("band"))
-    busy = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    busy = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     bands = stage(bands.join(busy, "band"), "bands")
 
     # One row per text with the texts themselves, for those that share a band at all.
@@ -175,32 +233,30 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 3)
     texts = stage(docs.join(wanted, (docs.version == wanted.version) & docs.doc_id.eqNullSafe(wanted.source))
                   .groupBy("content").agg(F.first("text").alias("text")), "texts")
 
-    links = None
-    classes = bands.select(F.col("content").alias("node"), F.col("content").alias("component")).distinct()
-    for k in range(rounds + 1):
-        open_ = bands.join(classes.withColumnRenamed("node", "content"), "content")
-        if k < rounds:
-            mark = F.xxhash64("content", F.lit(k))
-            leads = open_.groupBy("band").agg(
-                F.min(F.struct(mark.alias("mark"), F.col("content").alias("lead"), F.col("component").alias("other")))
-                .alias("lead")).select("band", "lead.*")
-            pairs = (open_.join(leads, "band").where("component != other").groupBy("content")
-                     .agg(F.min(F.struct("mark", "lead")).alias("lead"))
-                     .select(F.col("content").alias("a"), F.col("lead.lead").alias("b")))
-        else:
-            mixed = open_.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-            left = stage(open_.join(mixed.select("band"), "band"), "open-bands")
-            right = left.select("band", F.col("content").alias("b"), F.col("component").alias("other"))
-            pairs = (left.join(right, "band").where("component < other")
-                     .select(F.col("content").alias("a"), "b").distinct())
-        found = stage(similar_pairs(pairs, texts, least), "similar")
-        links = found if links is None else links.unionByName(found)
-        joined = components(links)
-        classes = stage(bands.select(F.col("content").alias("node")).distinct().join(joined, "node", "left")
-                        .select("node", F.coalesce("component", "node").alias("component")), "classes")
-
-    classes = contents.select("content", "first").join(
-        classes.withColumnRenamed("node", "content"), "content", "left").withColumn(
+    company = bands.groupBy("content").agg(F.sum("n").alias("mates")).select(
+        "content", F.struct("mates", "content").alias("company"))
+    ranked = bands.join(company, "content")
+    best = ranked.groupBy("band").agg(F.max("company").alias("best"))
+    pivots = ranked.join(best, "band").groupBy("content").agg(F.max("best").alias("best"))
+    pairs = pivots.select(F.col("content").alias("a"), F.col("best.content").alias("b"))
+    measured = stage(measured_pairs(pairs, texts), "pivots")
+    links = measured.where(F.col("similarity") >= least)
+    classes = connected(bands, links)
+    for k in range(rounds):
+        open_ = bands.join(classes, "content")
+        mark = F.xxhash64("content", F.lit(k))
+        leads = open_.groupBy("band").agg(F.min(F.struct(
+            mark.alias("mark"), F.col("content").alias("lead"), F.col("component").alias("other"))).alias("lead"))
+        pairs = (open_.join(leads.select("band", "lead.*"), "band").where("component != other")
+                 .groupBy("content").agg(F.min(F.struct("mark", "lead")).alias("lead"))
+                 .select(F.col("content").alias("a"), F.col("lead.lead").alias("b")))
+        links = links.unionByName(stage(measured_pairs(pairs, texts), "leads").where(F.col("similarity") >= least))
+        classes = connected(bands, links)
+
+    rest = compared_families(stage(bands.join(classes, "content"), "open-bands"), texts, least)
+    classes = connected(bands, links.select("a", "b").unionByName(stage(rest, "rest")))
+
+    classes = contents.select("content", "first").join(classes, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
     named = classes.groupBy("component").agg(F.min("first").alias("class_id"))
     named = classes.join(named, "component").select("content", "class_id")
