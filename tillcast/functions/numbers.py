@@ -30,6 +30,11 @@ def decimal_from_text(t: Column, scale: int = 4) -> Column:
                   F.round(t.try_cast("decimal(38,12)"), scale).try_cast(f"decimal(18,{scale})"))
 
 
+def exact_from_text(t: Column) -> Column:
+    """Number from already trimmed text with nine decimals, for products rounded later."""
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(19,9)"))
+
+
 def number_or_null(c: Column) -> Column:
     """Parsed double, or null when the trimmed text is not a number."""
     return number_from_text(strip_ws(c))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_from_text, date_or_null
-from tillcast.functions.numbers import (decimal_from_text, decimal_or_null, number_from_text,
+from tillcast.functions.numbers import (decimal_from_text, decimal_or_null, exact_from_text, number_from_text,
                                         number_or_null, strip_currency, whole_or_null)
 from tillcast.functions.text import cell_or_null, strip_ws, synthetic_product_id
 from tillcast.sources.landing import (ADHOC_DATE_ALIASES, ADHOC_REVENUE_SOURCES,
@@ -118,7 +118,9 @@ def clean_sales(files: DataFrame, rows: DataFrame, products: DataFrame,
         F.col("product_id").isNull() | F.col("customer_id").isNull()
     bad_number = F.col("quantity_n").isNull() | F.col("unit_price_n").isNull() | \
         F.col("total_n").isNull()
-    not_positive = (F.col("quantity_n") <= 0) | (F.col("unit_price_n") <= 0) | (F.col("total_n") <= 0)
+    # Judged as written: a price of 0.00004 is positive although it is stored as 0.
+    not_positive = (F.col("quantity_n") <= 0) | (number_or_null(F.col("unit_price")) <= 0) | (
+        number_or_null(F.col("total_amount")) <= 0)
     reason = (F.when(missing, "missing_field")
               .when(F.col("date_id").isNull(), "bad_date")
               .when(bad_number, "bad_number")
@@ -232,8 +234,8 @@ def upload_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     txt = raw.select("*", *[strip_ws(f"c_{c}").alias(f"t_{c}")
                             for c in ("date", "rev", "quantity", "unit_price")])
     src = F.col("revenue_source")
-    dec_pair = F.round(decimal_from_text(F.col("t_quantity")) *
-                       decimal_from_text(F.col("t_unit_price")), 4).try_cast("decimal(18,4)")
+    dec_pair = F.round(exact_from_text(F.col("t_quantity")) *
+                       exact_from_text(F.col("t_unit_price")), 4).try_cast("decimal(18,4)")
     revenue_dec = F.coalesce(F.when(src == PRODUCT_PAIR, dec_pair)
                              .otherwise(decimal_from_text(F.col("t_rev"))),
                              F.lit(0).cast("decimal(18,4)"))
@@ -353,7 +355,7 @@ def derive_facts(valid: DataFrame, customers: DataFrame | None = None) -> DataFr
     """Fact rows from valid lines: revenue as total, defaults for absent columns."""
     customers = customers if customers is not None else derive_customers(valid)
     cust = customers.select("upload_id", "customer_id", F.col("region").alias("_cregion"))
-    q = decimal_or_null(F.col("c_quantity")).try_cast("long")
+    q = exact_from_text(strip_ws("c_quantity")).try_cast("long")
     quantity = F.when(F.col("has_quantity"), F.coalesce(q, F.lit(1))).otherwise(F.lit(1))
     price = F.when(F.col("has_unit_price"),
                    F.coalesce(decimal_or_null(F.col("c_unit_price")), F.lit(0).cast("decimal(18,4)"))) \

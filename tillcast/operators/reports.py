@@ -198,7 +198,10 @@ def category_monthly(facts: DataFrame, products: DataFrame) -> DataFrame:
     m = j.groupBy(KEY, "category", "period").agg(F.sum("rev").alias("rev"),
                                                  F.sum("units").cast("long").alias("units"))
     w = Window.partitionBy(KEY, "category").orderBy("period")
-    prev = F.lag("rev").over(w)
+    # A month without sales counts as 0; before a category's first month nothing is known.
+    month = F.to_date("period", "yyyy-MM")
+    adjacent = F.add_months(F.lag(month).over(w), 1) == month
+    prev = F.when(adjacent, F.lag("rev").over(w)).when(~adjacent, F.lit(0))
     return m.select(KEY, "category", "period", money_round("rev").alias("revenue"), "units",
                     money_round(F.col("rev") - prev).alias("change"),
                     F.when(prev != 0, F.round((F.col("rev") - prev) / F.abs(prev) * 100, 1)
@@ -226,12 +229,14 @@ CONTENT = ["date_id", "product_id", "customer_id", "quantity", "unit_price", "to
 
 
 def repeated_batches(facts: DataFrame) -> DataFrame:
-    """Stored sale lines whose content appears more than once under different sale ids.
+    """Stored sale lines whose content came with more than one load.
 
-    A re-uploaded batch is stored again with new sale ids; per tenant this counts
-    the extra copies and the revenue they add.
+    A re-uploaded batch is stored again with new sale ids; per tenant this counts the extra
+    copies and the revenue they add.  Equal lines of one load are separate sales, so of each
+    content the load with most of them counts as true and the others as copies.
     """
-    g = facts.groupBy(KEY, *CONTENT).agg(F.count(F.lit(1)).alias("copies"),
+    loads = facts.groupBy(KEY, *CONTENT, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    g = loads.groupBy(KEY, *CONTENT).agg((F.sum("n") - F.max("n") + 1).alias("copies"),
                                          F.min("loaded_at").alias("first_loaded"),
                                          F.max("loaded_at").alias("last_loaded"))
     rep = g.where(F.col("copies") > 1)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import iso_week, is_weekend
 from tillcast.functions.money import round_half_up
-from tillcast.operators.joins import lookup_join
 
 KEYS = ("tenant_id",)
 
@@ -93,7 +92,7 @@ def flag_holidays(days: DataFrame, holidays: DataFrame, country: str = "US") ->
     h = holiday_days(holidays, country).withColumn("is_holiday", F.lit(1))
     # A holiday calendar has a handful of rows per year; it is broadcast after a row
     # count check, never because of its name.
-    return (lookup_join(days, h, "ds", "left")
+    return (days.join(h, "ds", "left")
             .withColumn("is_holiday", F.coalesce("is_holiday", F.lit(0)).cast("int")))
 
 

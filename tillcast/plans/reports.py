@@ -309,7 +309,11 @@ WITH m AS (
   SELECT f.tenant_id, p.category, strftime(f.date_id, '%Y-%m') AS period, sum(f.total_amount) AS rev,
          CAST(sum(f.quantity) AS BIGINT) AS units
   FROM fact_sales f JOIN dim_products p USING (tenant_id, product_id) GROUP BY 1, 2, 3),
-l AS (SELECT *, lag(rev) OVER (PARTITION BY tenant_id, category ORDER BY period) AS prev FROM m)
+p AS (SELECT *, lag(rev) OVER w AS before, lag(period) OVER w AS last FROM m
+      WINDOW w AS (PARTITION BY tenant_id, category ORDER BY period)),
+l AS (SELECT *, CASE WHEN last IS NULL THEN NULL
+                     WHEN strptime(last, '%Y-%m') + INTERVAL 1 MONTH = strptime(period, '%Y-%m') THEN before
+                     ELSE 0 END AS prev FROM p)
 SELECT tenant_id, category, period, round(rev, 2) AS revenue, units, round(rev - prev, 2) AS change,
        CASE WHEN prev <> 0 THEN CAST(round(CAST((rev - prev) * 100 / abs(prev) AS DECIMAL(38, 6)), 1)
                                  AS DOUBLE) END AS change_pct
@@ -335,9 +339,12 @@ def repeated_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 REPEATED_BATCHES_SQL = """
-WITH g AS (SELECT tenant_id, date_id, product_id, customer_id, quantity, unit_price, total_amount, region,
-                  count(*) AS copies, min(loaded_at) AS fl, max(loaded_at) AS ll
-           FROM fact_sales GROUP BY ALL HAVING count(*) > 1)
+WITH b AS (SELECT tenant_id, date_id, product_id, customer_id, quantity, unit_price, total_amount, region,
+                  loaded_at, count(*) AS n
+           FROM fact_sales GROUP BY ALL),
+g AS (SELECT tenant_id, date_id, product_id, customer_id, quantity, unit_price, total_amount, region,
+             sum(n) - max(n) + 1 AS copies, min(loaded_at) AS fl, max(loaded_at) AS ll
+      FROM b GROUP BY ALL HAVING sum(n) - max(n) > 0)
 SELECT tenant_id, count(*) AS repeated_lines, CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
        round(sum((copies - 1) * total_amount), 2) AS extra_revenue, min(fl) AS first_loaded,
        max(ll) AS last_loaded

@@ -28,7 +28,7 @@ from tillcast.operators import scenarios as SC
 from tillcast.operators import series as S
 from tillcast.operators.forecast.ensemble import empty_forecast, forecast_ensemble
 from tillcast.session import new_run_dir, reliable
-from tillcast.sources.warehouse import SCHEMAS, Warehouse, read_table, write_table
+from tillcast.sources.warehouse import SCHEMAS, Warehouse, find_table, read_table, write_table
 
 
 
@@ -48,12 +48,8 @@ def stored(spark: SparkSession, root: str, target: str, name: str) -> DataFrame:
     base = read_table(spark, root, name)
     if target.rstrip("/") == root.rstrip("/"):
         return base
-    try:
-        extra = read_table(spark, target, name)
-    except AnalysisException:
-        # The target has not stored this table yet.
-        return base
-    return base.unionByName(extra)
+    extra = find_table(spark, target, name)
+    return base if extra is None else base.unionByName(extra)
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
@@ -113,7 +109,15 @@ def load_seed(spark: SparkSession, root: str, warehouse: str | None = None) -> D
     write_table(new_c.withColumn("created_at", F.current_timestamp()), target, "dim_customers")
     write_table(new_s.withColumn("loaded_at", F.current_timestamp()), target, "fact_sales")
     rejected = checked.where(F.col("status") == "rejected")
-    rejected.write.mode("append").partitionBy("tenant_id").parquet(f"{target}/rejected_sales")
+    folder = f"{target.rstrip('/')}/rejected_sales"
+    try:
+        before = spark.read.parquet(folder).select("upload_id", "line_no")
+        rejected = rejected.join(before, ["upload_id", "line_no"], "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rejected = reliable(rejected)
+    rejected.write.mode("append").partitionBy("tenant_id").parquet(folder)
     seed_tenants = (src.upload_files.where(F.col("source").startswith("seed_"))
                     .select("tenant_id").distinct())
 
@@ -267,8 +271,9 @@ def save_forecast(spark: SparkSession, root: str, warehouse: str | None = None)
                                   .withColumnRenamed("run_id", "id"), "id", "left_semi")
     runs = reliable(runs.withColumn("new_id", F.col("id") + F.lit(shift)))
     new_vals = reliable(vals.join(runs.select(F.col("id").alias("run_id"), "new_id"), "run_id")
-                        .select(F.col("new_id").alias("run_id"), "ds", "yhat", "yhat_lower",
-                                "yhat_upper"))
+                        # A stored null lower bound stands for zero.
+                        .select(F.col("new_id").alias("run_id"), "ds", "yhat",
+                                F.coalesce("yhat_lower", F.lit(0.0)).alias("yhat_lower"), "yhat_upper"))
     store_runs(spark, target,
                runs.drop("id").withColumnRenamed("new_id", "id").withColumn("created_at", F.current_timestamp()),
                new_vals)

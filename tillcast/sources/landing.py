@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.text import cell_or_null, header_plain, header_upload
-from tillcast.operators.joins import lookup_join
 
 MAX_BYTES = 10 * 1024 * 1024
 SEED_SOURCES = ("seed_products", "seed_customers", "seed_sales")
@@ -126,7 +125,7 @@ def lines_of(rows: DataFrame, files: DataFrame) -> DataFrame:
     Lines are matched to the (small) per-file table first, so only lines of the
     selected files are shuffled for de-duplication.
     """
-    return distinct_lines(lookup_join(rows, files, "upload_id"))
+    return distinct_lines(rows.join(files, "upload_id"))
 
 
 def file_records(files: DataFrame, rows: DataFrame, profile_of: Column) -> DataFrame:

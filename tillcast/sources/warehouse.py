@@ -8,8 +8,9 @@ filters on ``tenant_id`` prune partitions when tables are stored
 
 from __future__ import annotations
 
-import os
+import functools
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,18 +54,33 @@ TENANT_TABLES = ("fact_sales", "dim_products", "dim_customers", "forecast_runs",
                  "forecast_events")
 
 
-def table_path(root: str, name: str) -> str:
-    """A table is either ``<root>/<name>.parquet`` (file or folder) or ``<root>/<name>``."""
-    p = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(p):
-        return p
-    return f"{root.rstrip('/')}/{name}"
+def _read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path).select(*_names(schema))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A stored table under its current schema, or None when the folder has none.
+
+    Rows delivered with the folder lie in ``<root>/<name>.parquet``, rows written by the
+    jobs in ``<root>/<name>``; a table is both together.
+    """
+    root = root.rstrip("/")
+    parts = [p for path in (f"{root}/{name}.parquet", f"{root}/{name}")
+             if (p := _read_if_stored(spark, path, SCHEMAS[name])) is not None]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one warehouse or landing table under its current schema."""
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*_names(schema))
+    """Read one warehouse or landing table; it must exist."""
+    found = find_table(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} in {root}")
+    return found
 
 
 def _names(schema: str) -> list[str]:
@@ -88,11 +104,16 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> No
     per task, and a very large tenant is still split over many writers.  Rows are
     sorted inside each file so Parquet min/max statistics prune date ranges.
     """
+    if mode == "overwrite" and _read_if_stored(
+            df.sparkSession, f"{root.rstrip('/')}/{name}.parquet", SCHEMAS[name]) is not None:
+        raise ValueError(f"{root}/{name}.parquet was delivered with the folder and is not replaced; "
+                         "rebuild into another folder")
     writer = df.select(*_names(SCHEMAS[name]))
     if name in TENANT_TABLES:
-        order = {"fact_sales": "date_id", "forecast_events": "date", "dim_products": "product_id",
-                 "dim_customers": "customer_id", "forecast_runs": "id"}[name]
-        (writer.repartitionByRange("tenant_id", order).sortWithinPartitions("tenant_id", order)
+        order = {"fact_sales": ["date_id", "sale_id"], "forecast_events": ["date"],
+                 "dim_products": ["product_id"], "dim_customers": ["customer_id"],
+                 "forecast_runs": ["id"]}[name]
+        (writer.repartitionByRange("tenant_id", *order).sortWithinPartitions("tenant_id", *order)
          .write.mode(mode).partitionBy("tenant_id").parquet(f"{root.rstrip('/')}/{name}"))
     else:
         writer.write.mode(mode).parquet(f"{root.rstrip('/')}/{name}")
