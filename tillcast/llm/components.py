@@ -16,7 +16,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     moved = links.join(least, "a")
     moved = (moved.where("b > a") if larger else
              moved.unionByName(least.select("a", F.col("a").alias("b"), "least")))
-    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct()
+    return moved.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -34,6 +34,6 @@ def components(links: DataFrame) -> DataFrame:
         if mark == state:
             break
         state = mark
-        links = stage(_star(_star(links, larger=True), larger=False), "links")
+        links = stage(_star(_star(links, larger=True), larger=False).distinct(), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -148,19 +148,18 @@ def overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
     return common / np.maximum(total - common, 1)
 
 
-def compared_families(open_: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def compared_families(classes: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between classes whose texts share a band, from a comparison of whole families.
 
     A family is what such bands connect.  Its texts are dealt into blocks of about
     ``BLOCK_BYTES``; each pair of blocks is one small group.  Only links that join two
     classes are returned, so there are fewer than texts in each group.
     """
-    bands = open_.groupBy("band").agg(F.min("component").alias("c"), F.max("component").alias("d"),
-                                      F.min("content").alias("a")).where("c < d").select("band", "a")
-    mixed = stage(open_.join(bands, "band").select("content", "component", "a").distinct(), "mixed-bands")
+    mixed = classes.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                        F.min("content").alias("a")).where("low < high").select("band", "a")
+    mixed = stage(classes.join(mixed, "band").select("content", "class", "a").distinct(), "mixed-bands")
     families = components(mixed.select("a", F.col("content").alias("b"))).toDF("content", "family")
-    members = (mixed.select("content", F.col("component").alias("class")).distinct()
-               .join(families, "content").join(texts, "content"))
+    members = mixed.select("content", "class").distinct().join(families, "content").join(texts, "content")
     size = members.groupBy("family").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
     block = F.pmod(F.xxhash64("content"), F.greatest("blocks", F.lit(1)))
     groups = (members.join(size, "family").withColumn("block", block)
@@ -196,24 +195,16 @@ def compared_families(open_: DataFrame, texts: DataFrame, least: float) -> DataF
     return groups.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def connected(bands: DataFrame, links: DataFrame) -> DataFrame:
-    """Component of each content that shares a band, alone or by its links."""
-    joined = components(links.select("a", "b")).withColumnRenamed("node", "content")
-    return stage(bands.select("content").distinct().join(joined, "content", "left")
-                 .select("content", F.coalesce("component", "content").alias("component")), "classes")
-
-
-def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 2) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Class of near duplicates of every document, as doc_id and class_id (its smallest doc_id).
 
     Documents of a class are connected by pairs whose bags of five-word shingles overlap by
     ``least``; case and punctuation do not count.  Copies with the same words are one text
     for the search.
 
-    Large groups are joined by a few comparisons per text: first with the text in most
-    company among those it shares a band with, then in each round with another one of them
-    that is not yet in its class.  Texts that still share a band across classes are compared
-    with all of their family, in blocks, so no link is lost.
+    Each text is first compared with the one in most company among those it shares a band
+    with, which joins most copies by one comparison each.  Texts that share a band but were
+    not joined that way are compared with all of their family, in blocks, so no link is lost.
 
     A text without words (also null) is a class of its own.  Rows of equal doc_id are judged
     by their texts; a row without doc_id gets the class of its copies or relatives, or null.
@@ -240,21 +231,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, rounds: int = 2)
     pivots = ranked.join(best, "band").groupBy("content").agg(F.max("best").alias("best"))
     pairs = pivots.select(F.col("content").alias("a"), F.col("best.content").alias("b"))
     measured = stage(measured_pairs(pairs, texts), "pivots")
-    links = measured.where(F.col("similarity") >= least)
-    classes = connected(bands, links)
-    for k in range(rounds):
-        open_ = bands.join(classes, "content")
-        mark = F.xxhash64("content", F.lit(k))
-        leads = open_.groupBy("band").agg(F.min(F.struct(
-            mark.alias("mark"), F.col("content").alias("lead"), F.col("component").alias("other"))).alias("lead"))
-        pairs = (open_.join(leads.select("band", "lead.*"), "band").where("component != other")
-                 .groupBy("content").agg(F.min(F.struct("mark", "lead")).alias("lead"))
-                 .select(F.col("content").alias("a"), F.col("lead.lead").alias("b")))
-        links = links.unionByName(stage(measured_pairs(pairs, texts), "leads").where(F.col("similarity") >= least))
-        classes = connected(bands, links)
-
-    rest = compared_families(stage(bands.join(classes, "content"), "open-bands"), texts, least)
-    classes = connected(bands, links.select("a", "b").unionByName(stage(rest, "rest")))
+    links = measured.where(F.col("similarity") >= least).select("a", "b")
+    joined = links.groupBy(F.col("a").alias("content")).agg(F.min("b").alias("class"))
+    pivot = F.coalesce("class", "content").alias("class")
+    classes = bands.join(joined, "content", "left").select("band", "content", pivot)
+    rest = stage(compared_families(classes, texts, least), "family-links")
+    classes = components(links.unionByName(rest)).withColumnRenamed("node", "content")
 
     classes = contents.select("content", "first").join(classes, "content", "left").withColumn(
         "component", F.coalesce("component", "content"))
