@@ -24,3 +24,12 @@ def test_csv_files_round_trip(spark, tmp_path):
                    ("b.CSV", 1): ["1/5/2024", "$1,234.00"]}
     heads = {os.path.basename(r.file_path): list(r.header) for r in header.collect()}
     assert heads == {"a.csv": ["date", "product name", "amount"], "b.CSV": ["Order Date", "Total"]}
+
+
+def test_wide_files_keep_every_cell(spark, tmp_path):
+    # Made-up cells: 200 columns, one cell with a line break, and a blank line.
+    row = [f"c{i}" for i in range(200)]
+    with open(os.path.join(tmp_path, "wide.csv"), "w", newline="", encoding="utf-8-sig") as fh:
+        csv.writer(fh).writerows([row, ["a\nb", *row[1:]], [], row])
+    got = {r.line_no: list(r.cells) for r in read_csv_lines(spark, str(tmp_path)).collect()}
+    assert got == {0: row, 1: ["a\nb", *row[1:]], 2: row}

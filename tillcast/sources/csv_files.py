@@ -1,41 +1,49 @@
 """Raw CSV landing files read into the landing layout (one row per file, one per line).
 
-Files are parsed by Spark's CSV reader with every column as text (quotes,
-embedded commas and escaped quotes handled), carrying ``_metadata.file_path``.
-The file order of lines, which the "first line wins" rules need, comes from a
-per-file row number over ``monotonically_increasing_id()``: ids grow with the
-position inside a file because a file's splits are numbered in offset order.
-A window per file is bounded by the upload size cap.
+Files are parsed one by one, many at a time over the cluster, so lines keep their file
+order and have as many cells as the file gives them.  Quoted cells may hold commas,
+doubled quotes and line breaks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import csv
+import io
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINES = pa.schema([("file_path", pa.string()), ("line_no", pa.int32()), ("cells", pa.list_(pa.string()))])
+
 
-def read_csv_lines(spark: SparkSession, path: str, max_columns: int = 64) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line_no, cells)`` for every line of the CSV files under ``path``.
 
-    Line 0 is the header row; data lines count from 1.  Empty cells inside a line
-    are empty text; trailing empty cells are dropped (both read as missing).
+    Line 0 is the header row; data lines count from 1 and blank lines do not count.  Empty
+    cells inside a line are empty text; trailing empty cells are dropped (both read as
+    missing).  Bytes that are not UTF-8 become replacement characters.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(max_columns))
-    raw = (spark.read.schema(schema)
-           .options(header=False, escape='"', mode="PERMISSIVE", multiLine=True,
-                    recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-           .csv(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.monotonically_increasing_id().alias("_order"),
-                   F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_cells")))
-    w = Window.partitionBy("file_path").orderBy("_order")
-    # Cells up to the last non-empty one; empty cells inside the line become "".
-    c = F.col("_cells")
-    last = F.aggregate(F.sequence(F.lit(1), F.size(c)), F.lit(0),
-                       lambda acc, i: F.when(F.get(c, i - 1).isNotNull(), i).otherwise(acc))
-    cells = F.transform(F.slice(c, 1, last), lambda x: F.coalesce(x, F.lit("")))
-    return raw.select("file_path", (F.row_number().over(w) - 1).alias("line_no"),
-                      cells.alias("cells"))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                text = io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8-sig", errors="replace", newline="")
+                held = []
+                for number, cells in enumerate(line for line in csv.reader(text) if line):
+                    while cells and not cells[-1]:
+                        cells.pop()
+                    held.append({"file_path": file, "line_no": number, "cells": cells})
+                    if len(held) == 10_000:
+                        yield pa.RecordBatch.from_pylist(held, LINES)
+                        held = []
+                yield pa.RecordBatch.from_pylist(held, LINES)
+
+    files = (spark.read.format("binaryFile")
+             .options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").load(path))
+    return files.select("path", "content").mapInArrow(parse, "file_path string, line_no int, cells array<string>")
 
 
 def landing_from_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
