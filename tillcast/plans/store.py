@@ -28,6 +28,7 @@ from tillcast.operators import scenarios as SC
 from tillcast.operators import series as S
 from tillcast.operators.forecast.ensemble import empty_forecast, forecast_ensemble
 from tillcast.session import new_run_dir, reliable
+from tillcast.sources.raw_files import landing_from_raw
 from tillcast.sources.warehouse import SCHEMAS, Warehouse, find_table, read_table, write_table
 
 
@@ -188,6 +189,28 @@ def load_upload(spark: SparkSession, root: str, warehouse: str | None = None) ->
     return _upload_report(status, new_p, new_c, new_f)
 
 
+def load_raw_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load sales files as clients sent them, CSV or workbook; one status row per file."""
+    target = working_copy(spark, root, ["dim_products", "dim_customers", "fact_sales"], warehouse)
+    raw = spark.read.parquet(f"{root.rstrip('/')}/raw_files.parquet")
+    files, rows, unreadable = landing_from_raw(raw)
+    status, new_p, new_c, new_f = upload_results(
+        files, rows, stored(spark, root, target, "dim_products"),
+        stored(spark, root, target, "dim_customers"), stored(spark, root, target, "fact_sales"))
+    write_table(new_p.withColumn("created_at", F.current_timestamp()), target, "dim_products")
+    write_table(new_c.withColumn("created_at", F.current_timestamp()), target, "dim_customers")
+    write_table(new_f.withColumn("loaded_at", F.current_timestamp()), target, "fact_sales")
+    revenue = new_f.groupBy("upload_id").agg(F.sum("total_amount").alias("revenue"))
+    zero = F.lit(0).cast("long")
+    refused = unreadable.select("upload_id", "tenant_id", F.lit("rejected").alias("status"),
+                                F.lit("unreadable").alias("reason"),
+                                *[zero.alias(c) for c in ("rows_read", "sales_added", "products_added",
+                                                          "customers_added")])
+    report = _upload_report(status, new_p, new_c, new_f).unionByName(refused)
+    return report.join(revenue, "upload_id", "left").withColumnRenamed("upload_id", "file_id").withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(28,4)"))
+
+
 def reload_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild dimensions and facts from all landing files, replacing the stored tables."""
     src = Warehouse(spark, root)

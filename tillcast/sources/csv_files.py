@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 LINES = pa.schema([("file_path", pa.string()), ("line_no", pa.int32()), ("cells", pa.list_(pa.string()))])
 
 
+def csv_rows(content: bytes, errors: str = "replace") -> Iterator[list[str]]:
+    """Cells of each line of a CSV file, blank lines left out, trailing empty cells dropped."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors=errors, newline="")
+    for cells in csv.reader(text):
+        if cells:
+            while cells and not cells[-1]:
+                cells.pop()
+            yield cells
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line_no, cells)`` for every line of the CSV files under ``path``.
 
@@ -27,14 +38,10 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     missing).  Bytes that are not UTF-8 become replacement characters.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
         for batch in batches:
             for file, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                text = io.TextIOWrapper(io.BytesIO(content.as_py()), "utf-8-sig", errors="replace", newline="")
                 held = []
-                for number, cells in enumerate(line for line in csv.reader(text) if line):
-                    while cells and not cells[-1]:
-                        cells.pop()
+                for number, cells in enumerate(csv_rows(content.as_py())):
                     held.append({"file_path": file, "line_no": number, "cells": cells})
                     if len(held) == 10_000:
                         yield pa.RecordBatch.from_pylist(held, LINES)

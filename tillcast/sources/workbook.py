@@ -3,7 +3,7 @@
 Workbooks are read with Spark's ``binaryFile`` source (one row per file) and
 parsed on executors with ``mapInPandas`` using only the standard library
 (``zipfile`` and ``xml.etree``): shared and inline strings, sparse cells and
-numbers are supported; cell values are kept as text.  Work scales by file - a
+numbers are supported; cell values are kept as text, numbers shown as dates as ISO dates.  Work scales by file - a
 single workbook is parsed by one task, as a 10 MiB upload cap allows.  The
 output has the same shape as the landing tables, so every cleaning step
 applies unchanged.
@@ -11,6 +11,7 @@ applies unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Built-in number formats that show a date, with or without a time.
+DATE_FORMATS = {14, 15, 16, 17, 22}
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 LINES_SCHEMA = "path string, line_no long, header array<string>, cells array<string>"
@@ -40,6 +43,23 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Numbers of the cell styles that show a number as a date."""
+    root = ET.fromstring(styles)
+    dates = set(DATE_FORMATS)
+    for f in root.iterfind("m:numFmts/m:numFmt", NS):
+        code = re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode", "")).lower()
+        if "y" in code or "d" in code:
+            dates.add(int(f.get("numFmtId")))
+    return {i for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", NS)) if int(xf.get("numFmtId") or 0) in dates}
+
+
+def _as_date(serial: str) -> str:
+    """ISO text of a day number of the 1900 date system."""
+    at = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    return at.isoformat() if at.time() != dt.time() else at.date().isoformat()
+
+
 def first_sheet_rows(content: bytes) -> list[list[str | None]]:
     """Rows of the first worksheet as lists of cell text (None for empty cells)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -48,6 +68,7 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in names:
             root = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.findall("m:si", NS)]
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", NS)
         rid = sheet.get(f"{{{NS['r']}}}id")
@@ -74,6 +95,8 @@ def first_sheet_rows(content: bytes) -> list[list[str | None]]:
                 val = "TRUE" if v.text == "1" else "FALSE"
             else:
                 val = v.text if v is not None else None
+                if val and kind in (None, "n") and int(c.get("s") or 0) in dates:
+                    val = _as_date(val)
             cells[col] = val
         out[r_idx] = cells
     if not out:
