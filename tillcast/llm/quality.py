@@ -86,12 +86,12 @@ def fit_grades(text: np.ndarray, feature: np.ndarray, grades: np.ndarray, top: i
     the one below plus a positive step.
     """
     n = len(grades)
-    seen = np.bincount(feature, minlength=1 << FEATURE_BITS)
-    chosen = np.zeros(1 << FEATURE_BITS, bool)
+    seen = np.stack([np.bincount(feature[(grades == g)[text]], minlength=1 << FEATURE_BITS) for g in range(top + 1)])
+    total, chosen = seen.sum(axis=0), np.zeros(1 << FEATURE_BITS, bool)
     for cut in range(1, top + 1):
-        reached = (grades >= cut).astype(float)
-        apart = np.bincount(feature, (reached - reached.mean())[text], 1 << FEATURE_BITS)
-        chosen |= np.abs(apart) > telling * reached.std() * np.sqrt(seen)
+        share = (grades >= cut).mean()
+        apart = seen[cut:].sum(axis=0) - share * total
+        chosen |= np.abs(apart) > telling * np.sqrt(share * (1 - share) * total)
     text, used = text[chosen[feature]], feature[chosen[feature]]
     kept, column = np.unique(used, return_inverse=True)
     # The first threshold and the logarithms of the steps to the next ones.
@@ -145,8 +145,8 @@ def fit_quality_model(docs: DataFrame, grades: DataFrame, top: int, sample: int
     if not len(table):
         return GradeModel(np.zeros(1 << FEATURE_BITS), np.full(top, -40.0))
     found = table.column("features").combine_chunks()
-    text = np.repeat(np.arange(len(table)), found.value_lengths().to_numpy())
-    return fit_grades(text, found.flatten().to_numpy().astype(np.int64), table.column("grade").to_numpy(), top)
+    text = np.repeat(np.arange(len(table), dtype=np.int32), found.value_lengths().to_numpy())
+    return fit_grades(text, found.flatten().to_numpy(), table.column("grade").to_numpy(), top)
 
 
 def quality_of(model: GradeModel) -> Callable[[Column], Column]:
