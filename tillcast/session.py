@@ -42,12 +42,13 @@ def get_session(master: str | None = None, app_name: str = "tillcast",
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster.  Only when it
-    is unset (local runs, tests) a folder under the system temp dir is chosen
-    and registered, so executors and the driver agree on it.
+    Uses ``spark.checkpoint.dir`` as configured for the cluster, where it must be set.
+    Only a local session without it gets a folder under the system temp dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="tillcast-")
         spark.conf.set("spark.checkpoint.dir", root)
