@@ -29,6 +29,7 @@ PLAN = ("length long, first_rank long, last_rank long, skip long, part long, "
         "first_sequence long, offset long")
 # Sequences of full-width pieces are numbered above those shared by tails.
 FULL = 1 << 36
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class PieceTokenizer:
@@ -49,6 +50,7 @@ class PieceTokenizer:
         self.safe_space = regex.compile(r"(?<=\S) (?=\S)")
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(texts, add_special_tokens=False)
@@ -65,11 +67,20 @@ class PieceTokenizer:
             head, *pieces = self.safe_space.split(text)
             new = {p for p in pieces if p not in self.known}
         if len(self.known) + len(new) > self.remember:
-            self.known = {}
+            self.known, self.marks = {}, {}
             new = set(pieces)
-        todo = list(new)
-        ids = self._encode([head, *(p if p[0] == "\n" else " " + p for p in todo)])
-        self.known.update(zip(todo, ids[1:]))
+        # Marks after a letter are a pre-token of their own, so known words need no new look.
+        marked = {}
+        for p in new:
+            word = p.rstrip(MARKS)
+            if word != p and word and word[-1].isalpha() and "<|" not in p:  # special tokens stay whole
+                marked[p] = word, p[len(word):]
+        plain = list((new - marked.keys()) | {w for w, _ in marked.values() if w not in self.known})
+        marks = list({m for _, m in marked.values() if m not in self.marks})
+        ids = self._encode([head, *(p if p[0] == "\n" else " " + p for p in plain), *marks])
+        self.known.update(zip(plain, ids[1:]))
+        self.marks.update(zip(marks, ids[1 + len(plain):]))
+        self.known.update((p, self.known[w] + self.marks[m]) for p, (w, m) in marked.items())
         return ids[0] + b"".join(map(self.known.__getitem__, pieces))
 
 
