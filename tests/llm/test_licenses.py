@@ -1,4 +1,5 @@
 import re
+import textwrap
 
 from tillcast.llm.licenses import CUES, RULES, SENTENCES, find_licenses
 
@@ -26,6 +27,25 @@ def test_statements_and_full_texts(spark):
            [], ["Apache-2.0"]]
 
 
+def test_every_form_is_found(spark):
+    forms = [(name, form) for name, forms in SENTENCES.items() for form in forms]
+    texts = [t for _, form in forms for t in (f"Some text. {form}\nMore text.", f"some text\n# {form}\nmore text")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["sentences"] for r in find_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [[name] for name, _ in forms for _ in range(2)]
+
+
+def test_notices_wrapped_as_in_files(spark):
+    mit = "\n\n".join(["MIT License", "Copyright (c) 2020 The Authors"] + [
+        textwrap.fill(SENTENCES[k][0], 78) for k in ("mit-grant", "mit-notice")])
+    gpl = textwrap.indent(textwrap.fill(SENTENCES["gpl-free"][0], 70), "# ")
+    header = f"# A tool\n# Copyright (C) 2020 The Authors\n#\n{gpl}\n#\n# This program is distributed in the hope"
+    assert licenses(spark, [
+        mit, mit.replace("\n", "\r\n"), header, f"SPDX-License-Identifier: MIT\n{gpl}\nAll rights reserved",
+        "Released under the\n\nMIT License.", "It was released under the MIT License.",
+    ]) == [["MIT"], ["MIT"], ["GPL-3.0-or-later"], ["MIT", "GPL-3.0-or-later", "All-Rights-Reserved"], [], []]
+
+
 def test_odd_rows(spark):
     long = "license of the house " * 60_000 + ". Released under the MIT License."
     assert licenses(spark, [None, "", " ", ".;:", long]) == [[], [], [], [], ["MIT"]]

@@ -71,22 +71,31 @@ def plain(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+def sentence_pattern(form: str) -> str:
+    """Pattern of a known sentence in a text that ``known_sentences`` has marked.
 
-    Sentences end with a mark and white space.  A line end counts as one too unless the
-    sentence goes on, so the text is read both ways and the fuller reading is taken.
+    Lines may end between any two words, and sentences only where the form has a mark.
     """
-    names = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (plain(form), name)])
+    parts = [plain(part).replace(" ", " (?:L )?") for part in re.split(r"(?<=[.;:!?])\s+", form)]
+    return " (?:[SL] )*".join(parts)
+
 
-    def found(parts: Column) -> Column:
-        cued = F.filter(parts, lambda s: s.rlike(CUES))
-        keys = F.transform(cued, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-        return F.filter(F.transform(keys, lambda k: F.try_element_at(names, k)), lambda n: n.isNotNull())
+def known_sentences(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order.
 
-    by_line = found(F.split(text, r"(?<=[.;:!?])\s+|[\r\n]+"))
-    wrapped = found(F.split(text, r"(?<=[.;:!?])\s+"))
-    return F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    A sentence ends with a mark and white space or with a line that has no letters or
+    digits.  A line end may end it too or stand inside it, so each known sentence may fill
+    one line or several.
+    """
+    forms = {plain(form): (name, sentence_pattern(form)) for name, forms in SENTENCES.items() for form in forms}
+    names = F.create_map(*[F.lit(x) for key, (name, _) in forms.items() for x in (key, name)])
+    # Lower-case text has no capitals, so S can stand for a sentence end and L for a line end.
+    ended = F.regexp_replace(F.lower(text), r"[.;:!?]\s+|(?>\r\n|[\r\n])[^\p{L}\p{N}\r\n]*[\r\n]", " S ")
+    lines = F.concat(F.lit("S "), F.regexp_replace(ended, r"[\r\n]+", " L "), F.lit(" S"))
+    marked = F.regexp_replace(lines, "[^a-z0-9SL]+", " ")
+    pattern = f"(?<=[SL] )(?:{'|'.join(pattern for _, pattern in forms.values())})(?= [SL])"
+    found = F.regexp_extract_all(marked, F.lit(pattern), F.lit(0))
+    return F.transform(found, lambda s: F.element_at(names, F.regexp_replace(s, "[ SL]+", " ")))
 
 
 def fitting_licenses(sentences: Column) -> Column:
