@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tillcast.llm import suffix_dedup
 from tillcast.llm.suffix_dedup import common_prefixes, remove_repeated_bytes, suffix_array
 
 
@@ -72,6 +74,26 @@ def test_anchor_with_more_strings_than_a_shard_holds(spark):
     assert judged(spark, rows, 64) == expected(rows, 64)
 
 
+@pytest.mark.parametrize("most", [0, 1 << 17])
+def test_a_common_anchor_is_not_left_to_one_task(spark, monkeypatch, most):
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", most, raising=False)
+    search, sizes = suffix_dedup.search_shards, []
+
+    def measured(strings, length):
+        size = strings.groupBy("key").agg(F.sum(F.length("string")).alias("n")).agg(F.max("n"))
+        sizes.append(size.first()[0] or 0)
+        return search(strings, length)
+
+    monkeypatch.setattr(suffix_dedup, "search_shards", measured)
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choices("abcd", k=n))
+    line = "the same line stands in every one of these many documents"
+    passages = [noise(90) for _ in range(20)]
+    rows = [(i, noise(30) + line + noise(30) + rng.choice(passages)) for i in range(3000)] + [(7, "no " * 50), (7, None)]
+    assert judged(spark, rows, 64) == expected(rows, 64)
+    assert max(sizes) <= most
+
+
 def test_odd_rows(spark):
     text = "".join(random.Random(4).choices("abcdef", k=150))
     rows = [(3, text), (3, text), (4, None), (5, ""), (None, text), (6, text[20:]), (2, "x" * 500),

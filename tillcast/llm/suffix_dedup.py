@@ -4,7 +4,9 @@ Every string of the wanted length has an anchor, a short piece chosen by content
 around anchors that occur more than once can there be a repeat, so only the text there is
 cut out and brought together by anchor.  It fills shards of bounded size; each shard gets
 a suffix array and the common prefixes of neighbours in it, which show the repeats.  Where
-the strings of one anchor take several shards, each is searched in those before it.
+the strings of one anchor run over into another shard, they are searched in those before.
+Anchors with text for many shards do without them: the digests of their strings are grouped,
+so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from tillcast.llm.symbols import BYTE_SYMBOLS, Passages, anchor_runs, text_block
 
 ANCHOR = 32
 SHARD_BYTES = 1 << 17
+# Distinct text around one anchor that a single task searches.
+ANCHOR_BYTES = 1 << 22
 # Blocks of this size keep the arrays of a task in the processor's cache.
 BLOCK_BYTES = 1 << 17
 
@@ -136,6 +140,18 @@ def cut_strings(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, STRINGS)
 
 
+def windows_of(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all strings, and of each window in them: its string, its offset there and its start."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    text = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+    count = np.diff(offsets) - length + 1
+    row = np.repeat(np.arange(len(count)), count)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    return text, row, inside, (offsets - offsets[0])[row] + inside
+
+
 def search_shards(strings: DataFrame, length: int) -> DataFrame:
     """Which windows of each distinct string begin in an earlier string of its anchor.
 
@@ -159,18 +175,10 @@ def search_shards(strings: DataFrame, length: int) -> DataFrame:
     def search(held: list[pa.RecordBatch], known: tuple) -> tuple[pa.RecordBatch, tuple]:
         table = pa.Table.from_batches(held).combine_chunks()
         keys = table.column("key").to_numpy()
-        strings = table.column("string").combine_chunks().cast(pa.large_binary())
-        _, offsets, data = strings.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[strings.offset:strings.offset + len(strings) + 1]
-        text = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
-        count = np.diff(offsets) - length + 1
-        row = np.repeat(np.arange(len(count)), count)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        starts = offsets[row] + inside
+        text, row, inside, starts = windows_of(table.column("string").combine_chunks(), length)
         repeated = repeated_starts(text, starts, length)
 
-        # An anchor with more strings than a shard holds: search those of earlier shards.
+        # An anchor whose strings began in earlier shards: search those too.
         passages = Passages(BYTE_SYMBOLS[text])
         if known[0] == keys[0]:
             mine = np.flatnonzero(keys[row] == keys[0])
@@ -181,7 +189,7 @@ def search_shards(strings: DataFrame, length: int) -> DataFrame:
         digest = passages.digests(starts[last], starts[last] + length)
         known = (keys[-1], np.union1d(known[1], digest) if known[0] == keys[-1] else np.unique(digest))
 
-        n = np.bincount(row[repeated], minlength=len(count))
+        n = np.bincount(row[repeated], minlength=len(table))
         repeats = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()),
                                            pa.array(inside[repeated], pa.int32()))
         return pa.RecordBatch.from_arrays(
@@ -191,6 +199,33 @@ def search_shards(strings: DataFrame, length: int) -> DataFrame:
     return strings.mapInArrow(run, "key long, digest long, first struct<doc_id:long,start:int>, repeats array<int>")
 
 
+def search_windows(strings: DataFrame, length: int) -> DataFrame:
+    """The same as ``search_shards``, by a digest of each window, for anchors with very much text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                text, row, inside, starts = windows_of(part.column("string"), length)
+                window = Passages(BYTE_SYMBOLS[text]).digests(starts, starts + length)
+                doc_id, start = part.column("first").flatten()
+                take = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(take), pa.array(window.view(np.int64)), part.column("digest").take(take),
+                     pa.array(inside.astype(np.int32)), doc_id.take(take),
+                     pa.array((start.to_numpy()[row] + inside).astype(np.int32))],
+                    ["key", "window", "digest", "inside", "doc_id", "start"])
+
+    strings = stage(strings, "common-anchors")
+    windows = strings.mapInArrow(run, "key long, window long, digest long, inside int, doc_id long, start int")
+    place = F.struct("doc_id", "start")
+    several = stage(windows.groupBy("key", "window").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
+                    .where("n > 1").drop("n"), "repeated-windows")
+    repeats = (windows.join(several, ["key", "window"]).where(place > F.col("earliest"))
+               .groupBy("key", "digest").agg(F.collect_list("inside").alias("repeats")))
+    return strings.drop("string").join(repeats, ["key", "digest"], "left").select(
+        "key", "digest", "first", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that also starts earlier.
 
@@ -212,8 +247,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[st
     strings = stage(cut_strings(texts.drop("carried").join(per_document, ["doc_id", "version"]), length)
                     .withColumn("digest", F.xxhash64("string")), "shared-strings")
 
-    distinct = strings.groupBy("key", "digest", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    searched = stage(search_shards(distinct.repartition("key").sortWithinPartitions("key", "first"), length),
+    common = stage(strings.groupBy("key", "digest").agg(F.max("windows").alias("windows"))
+                   .groupBy("key").agg(F.sum(F.col("windows") + length - 1).alias("n_bytes"))
+                   .where(F.col("n_bytes") > ANCHOR_BYTES).select("key"), "common-keys")
+
+    def distinct(how: str) -> DataFrame:
+        return strings.join(common, "key", how).groupBy("key", "digest", "string").agg(
+            F.min(F.struct("doc_id", "start")).alias("first"))
+
+    rare = distinct("left_anti").repartition("key").sortWithinPartitions("key", "first")
+    searched = stage(search_shards(rare, length).unionByName(search_windows(distinct("left_semi"), length)),
                      "searched-strings")
     # The first occurrence of a string loses its repeated windows, every later one loses all.
     is_first = F.struct("doc_id", "start") == F.col("first")
