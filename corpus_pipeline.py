@@ -51,10 +51,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any phrase of the benchmark."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    hit = found.where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """Documents without any phrase of the benchmark.
+
+    Each is judged by its own text, with or without an id.
+    """
+    version = F.xxhash64("text")
+    found = find_benchmark_text(docs.select(version.alias("doc_id"), "text"),
+                                spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("version")).distinct()
+    return docs.withColumn("version", version).join(hit, "version", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ def test_each_stage_keeps_the_columns_and_takes_effect(spark, tmp_path, data_dir
     passage = "a passage of more than one hundred bytes that two otherwise different documents have in common, word by word"
     first, last = (" ".join(f"{w}{i * i}" for i in range(40)) for w in ("first", " last"))
     added = [(9001, clean), (9002, clean + " end"), (9003, first + passage), (9004, passage + last),
-             (9005, "quoted: " + phrase), (9006, None), (None, "a text without an id")]
+             (9005, "quoted: " + phrase), (9006, None), (None, "a text without an id"),
+             (None, "quoted without an id: " + phrase)]
     docs = docs.unionByName(spark.createDataFrame([(d, t, "en", "made up", len(t or "")) for d, t in added],
                                                   docs.schema))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -34,6 +35,7 @@ def test_each_stage_keeps_the_columns_and_takes_effect(spark, tmp_path, data_dir
     assert cut[9003]["text"] == first + passage and cut[9004]["text"] == last and cut[9004]["n_chars"] == len(last)
     assert 9005 in cut and 9005 not in kept["benchmark_text"]
     assert {None, 9001, 9003, 9004} <= set(kept["benchmark_text"])
+    assert [r["text"] for r in state.where("doc_id is null").collect()] == ["a text without an id"]
 
 
 def test_run_returns_packed_pieces(spark, data_dir):
