@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.session import new_run_dir
 
@@ -24,3 +25,9 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def parts_of(docs: DataFrame, column: str = "text", each: int = 64 << 20) -> int:
+    """How many parts of about ``each`` bytes the values of a column fill."""
+    size = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
+    return size // each + 1
