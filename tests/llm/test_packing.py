@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tillcast.llm.packing import PieceTokenizer, pack, plan_sequences
+from tillcast.llm.packing import pack, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -19,21 +19,6 @@ def ids_of(model, text):
     return model.encode(text or "", add_special_tokens=False).ids + [0]
 
 
-@pytest.mark.parametrize("text", [
-    "", " ", "a  b", "a\n\nb c", " a b ", "a \n b", "\n\n a", "don't  stop", "a\r\nb c\nd", "x\n",
-    "e\n\tf g", "日本 語 x", "p q\n ", "naïve café 12 34!? ...", "it's we'll\nit's"])
-def test_pieces_give_the_ids_of_the_whole_text(model, text):
-    got = np.frombuffer(PieceTokenizer(PATH)(text), dtype="<u4").tolist()
-    assert got + [0] == ids_of(model, text)
-
-
-def test_forgetting_pieces_changes_nothing(model):
-    encode = PieceTokenizer(PATH, remember=3)
-    text = "one two three four five two one six"
-    for _ in range(2):
-        assert np.frombuffer(encode(text), dtype="<u4").tolist() + [0] == ids_of(model, text)
-
-
 @pytest.mark.parametrize("histogram", [{1: 1}, {7: 3}, {900: 5, 200: 5, 3: 40}, {i: i for i in range(1, 64)}])
 def test_plan_places_every_id_once_and_fills_sequences(histogram):
     width = 1024 if max(histogram) > 64 else 64

@@ -9,7 +9,6 @@ its place with a join on its length and rank.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import math
 import os
@@ -21,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.tokens import small_batches, text_encoder
 from tillcast.session import new_run_dir
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -29,65 +29,6 @@ PLAN = ("length long, first_rank long, last_rank long, skip long, part long, "
         "first_sequence long, offset long")
 # Sequences of full-width pieces are numbered above those shared by tails.
 FULL = 1 << 36
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-class PieceTokenizer:
-    """Token ids of whole texts, remembering the ids of each space-separated piece.
-
-    A single space or line break between two other characters always starts a new
-    pre-token of this byte-level BPE, so the ids of a text are those of its pieces in
-    order.  Texts with other runs of white space are split at safe spaces only.
-    """
-
-    def __init__(self, path: str, remember: int = 600_000):
-        # Spark runs one worker per core; threads of the library would only compete.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import regex
-        from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
-        self.safe_space = regex.compile(r"(?<=\S) (?=\S)")
-        self.remember = remember
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``."""
-        if not text:
-            return b""
-        head, *pieces = text.replace("\n", " \n").split(" ")
-        new = {p for p in pieces if p not in self.known}
-        if not head or head[-1].isspace() or any(
-                not p or p[-1].isspace() or (p[0] != "\n" and p[0].isspace()) for p in new):
-            head, *pieces = self.safe_space.split(text)
-            new = {p for p in pieces if p not in self.known}
-        if len(self.known) + len(new) > self.remember:
-            self.known, self.marks = {}, {}
-            new = set(pieces)
-        # Marks after a letter are a pre-token of their own, so known words need no new look.
-        marked = {}
-        for p in new:
-            word = p.rstrip(MARKS)
-            if word != p and word and word[-1].isalpha() and "<|" not in p:  # special tokens stay whole
-                marked[p] = word, p[len(word):]
-        plain = list((new - marked.keys()) | {w for w, _ in marked.values() if w not in self.known})
-        marks = list({m for _, m in marked.values() if m not in self.marks})
-        ids = self._encode([head, *(p if p[0] == "\n" else " " + p for p in plain), *marks])
-        self.known.update(zip(plain, ids[1:]))
-        self.marks.update(zip(marks, ids[1 + len(plain):]))
-        self.known.update((p, self.known[w] + self.marks[m]) for p, (w, m) in marked.items())
-        return ids[0] + b"".join(map(self.known.__getitem__, pieces))
-
-
-@functools.cache
-def piece_tokenizer(path: str) -> PieceTokenizer:
-    """One tokenizer per worker process: what it has learned serves all of its tasks."""
-    return PieceTokenizer(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, width: int) -> DataFrame:
@@ -96,36 +37,32 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, width: int) -> DataFrame:
     ``nth`` counts the earlier pieces of equal length in the same task (``shard``).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = piece_tokenizer(tokenizer)
+        encode = text_encoder(tokenizer)
         shard = TaskContext.get().partitionId()
-        seen = [0] * (width + 1)
-        for batch in batches:
-            rows, held = [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + bytes(4)
-                total = len(ids) // 4
-                for start in range(0, total, width):
-                    length = min(width, total - start)
-                    rows.append((doc, start, length, ids[4 * start:4 * (start + length)],
-                                 total, shard, seen[length]))
-                    seen[length] += 1
-                held += len(ids)
-                if held > 8 << 20:
-                    yield _batch(rows)
-                    rows, held = [], 0
-            if rows:
-                yield _batch(rows)
+        seen = np.zeros(width + 1, np.int64)
+        for batch in small_batches(batches, "text", 8 << 20):
+            ids, bounds = encode(batch.column("text"), 0)
+            totals = np.diff(bounds)
+            doc = np.repeat(np.arange(len(totals)), -(-totals // width))
+            nth_piece = np.arange(len(doc)) - np.searchsorted(doc, doc)
+            length = np.minimum(width, totals[doc] - width * nth_piece)
+            # Pieces of one length are numbered in the order they come.
+            order = np.argsort(length, kind="stable")
+            by_length = length[order]
+            nth = np.empty(len(doc), np.int64)
+            nth[order] = np.arange(len(doc)) - np.searchsorted(by_length, by_length) + seen[by_length]
+            seen += np.bincount(length, minlength=width + 1)
+            cuts = 4 * np.append(bounds[doc] + width * nth_piece, bounds[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(doc)), pa.array(width * nth_piece), pa.array(length),
+                 pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(doc), [
+                     None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(ids)]).cast(pa.binary()),
+                 pa.array(totals[doc]), pa.array(np.full(len(doc), shard)), pa.array(nth)],
+                [x.split()[0] for x in PIECES.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [x.split()[0] for x in PIECES.split(", ")]
-    kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-
 def plan_sequences(histogram: dict[int, int], width: int, spare: float) -> list[tuple]:
     """Place all lengths of a histogram, longest first, into the emptiest open sequence.
 
