@@ -172,6 +172,44 @@ def test_quality_scores(spark):
     assert {c.revenue for c in clean} == {1234.0}
 
 
+def test_findings_explain_the_score(spark):
+    # Made-up landing files for the test.
+    day = lambda i: str(dt.date(2024, 1, 1) + dt.timedelta(days=i))
+    headers = [["date", "revenue"], ["qty", "price"], ["date"], ["date", "qty", "price"], ["date", "sales"], ["date", "sales"]]
+    f = files_df(spark, [(i, "a", "upload", "x.csv", 1, T0, h) for i, h in enumerate(headers, 1)])
+    lines = {
+        1: [[day(i), "100"] for i in range(8)] + [[day(0), "-5"], [day(1), "x"], ["TBD", "7"], ["TBD", "y"]],
+        2: [["1", "2"]], 3: [[day(0)]],
+        4: [["TBD", "2", "3"], [day(3), "2", "x"]],
+        5: [[day(0), "50"], [day(30), "50"], [day(30), "1"]],
+        6: [[day(i), "9999" if i == 9 else str(100 + i % 3)] for i in range(20)]}
+    r = rows_df(spark, [(k, i, cells) for k, v in lines.items() for i, cells in enumerate(v, 1)])
+    from tillcast.operators.quality import quality_findings, quality_report
+    got = {}
+    for x in quality_findings(f, r).collect():
+        assert x.warning and "null" not in x.warning
+        got.setdefault(x.upload_id, {})[x.rule] = (x["count"], x.pct and round(x.pct, 2), x.penalty)
+    assert got == {
+        1: {"bad_dates": (2, 16.67, 8), "bad_revenue": (2, 16.67, 8), "negative_revenue": (1, None, 1),
+            "repeated_dates": (1, None, 0), "short_history": (8, None, 15)},
+        2: {"no_date_column": (None, None, 40), "derived_revenue": (None, None, 0)},
+        3: {"no_revenue_column": (None, None, 40)},
+        4: {"derived_revenue": (None, None, 0), "bad_dates": (1, 50.0, 20), "bad_revenue": (1, 50.0, 15),
+            "no_clean_rows": (0, None, 100)},
+        5: {"repeated_dates": (1, None, 0), "zero_days": (29, 93.55, 15)},
+        6: {"extreme_days": (1, None, 2)}}
+    scores = {x.upload_id: x.score for x in quality_report(f, r).collect()}
+    assert scores == {k: max(0, 100 - sum(p for *_, p in v.values())) for k, v in got.items()}
+
+
+def test_findings_add_up_to_the_score_of_stored_files(spark, sf_mid):
+    lost = {}
+    for x in P.quality_findings(spark, sf_mid).collect():
+        lost[x.upload_id] = lost.get(x.upload_id, 0) + x.penalty
+    scores = {x.upload_id: x.score for x in P.quality_report(spark, sf_mid).collect()}
+    assert scores and scores == {k: max(0, 100 - lost.get(k, 0)) for k in scores}
+
+
 def test_inactive_accounts_boundary(spark):
     from tillcast.operators.accounts import inactive_accounts
     users = spark.createDataFrame([

@@ -20,6 +20,24 @@ def stored_run_accuracy(runs: DataFrame, values: DataFrame, series: DataFrame) -
         "forecast", "actual", "mae", "bias")
 
 
+def outdated_forecasts(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Sales that a tenant's latest stored forecast does not know: newer ones, and late corrections.
+
+    A sale without a loading time counts as known if its date was part of the training.
+    """
+    latest = runs.groupBy(KEY).agg(F.max(F.struct("id", "created_at", "training_end")).alias("run"))
+    new = F.coalesce(F.col("date_id") > F.col("run.training_end"), F.lit(True))
+    late = ~new & F.coalesce(F.col("loaded_at") > F.col("run.created_at"), F.lit(False))
+    sums = facts.join(latest, KEY, "left").groupBy(KEY).agg(*[
+        column for name, part in (("new", new), ("late", late), ("known", ~new & ~late))
+        for column in (F.count_if(part).alias(f"{name}_sales"),
+                       F.sum(F.when(part, F.col("total_amount"))).alias(f"{name}_revenue"))])
+    return latest.join(sums, KEY, "full").select(
+        KEY, F.col("run.id").alias("run_id"), "run.created_at", "run.training_end",
+        *[F.coalesce(c, F.lit(0)).cast("long" if c.endswith("sales") else "decimal(28,4)").alias(c)
+          for c in ("new_sales", "new_revenue", "late_sales", "late_revenue", "known_revenue")])
+
+
 def event_impact(events: DataFrame, series: DataFrame) -> DataFrame:
     """Revenue on days with events against the same weekdays of the four weeks around them.
 

@@ -126,6 +126,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(files, rows, reliable(cleaning.quality_lines(files, rows)))
 
 
+def quality_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule behind each file's quality score, with a warning and a suggestion."""
+    _, files, rows = _landing(spark, root)
+    return quality.quality_findings(files, rows, reliable(cleaning.quality_lines(files, rows)))
+
+
 def quality_clean(spark: SparkSession, root: str) -> DataFrame:
     _, files, rows = _landing(spark, root)
     return cleaning.quality_clean(files, rows)

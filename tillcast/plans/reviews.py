@@ -14,6 +14,27 @@ def stored_run_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return reviews.stored_run_accuracy(wh.forecast_runs, wh.forecast_values, series.daily_series(wh.fact_sales))
 
 
+def outdated_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reviews.outdated_forecasts(wh.forecast_runs, wh.fact_sales)
+
+
+OUTDATED_FORECASTS_SQL = """
+WITH r AS (SELECT * FROM forecast_runs QUALIFY id = max(id) OVER (PARTITION BY tenant_id)),
+s AS (SELECT f.tenant_id, f.total_amount AS t,
+             CASE WHEN r.training_end IS NULL OR f.date_id > r.training_end THEN 'new'
+                  WHEN f.loaded_at > r.created_at THEN 'late' ELSE 'known' END AS kind
+      FROM fact_sales f LEFT JOIN r USING (tenant_id)),
+g AS (SELECT tenant_id, count(*) FILTER (kind = 'new') AS new_sales, sum(t) FILTER (kind = 'new') AS new_revenue,
+             count(*) FILTER (kind = 'late') AS late_sales, sum(t) FILTER (kind = 'late') AS late_revenue,
+             sum(t) FILTER (kind = 'known') AS known_revenue FROM s GROUP BY 1)
+SELECT tenant_id, r.id AS run_id, r.created_at, r.training_end, coalesce(new_sales, 0) AS new_sales,
+       coalesce(new_revenue, 0) AS new_revenue, coalesce(late_sales, 0) AS late_sales,
+       coalesce(late_revenue, 0) AS late_revenue, coalesce(known_revenue, 0) AS known_revenue
+FROM r FULL JOIN g USING (tenant_id)
+"""
+
+
 def event_impact(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return reviews.event_impact(wh.forecast_events, series.daily_series(wh.fact_sales))

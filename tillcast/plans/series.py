@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import anomalies, series
+from tillcast.session import reliable
 from tillcast.sources.warehouse import Warehouse
 
 SERIES_CTE = """
@@ -141,6 +142,23 @@ FROM z WHERE n >= 7 AND zscore > 3
 """
 
 
+def anomaly_drivers(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Which product categories made each anomalous day."""
+    wh = Warehouse(spark, root)
+    return anomalies.anomaly_drivers(reliable(anomalies.category_days(wh.fact_sales, wh.dim_products)), threshold)
+
+
+ANOMALY_DRIVERS_SQL = "WITH " + SERIES_CTE + ROBUST_STATS_CTE + """,
+c AS (SELECT f.tenant_id, f.date_id AS date, coalesce(p.category, 'Unknown') AS category, sum(f.total_amount) AS revenue
+      FROM fact_sales f LEFT JOIN dim_products p USING (tenant_id, product_id) GROUP BY 1, 2, 3),
+u AS (SELECT tenant_id, category, CAST(sum(revenue) AS DOUBLE) / n AS usual FROM c JOIN m USING (tenant_id) GROUP BY 1, 2, n)
+SELECT z.tenant_id, z.ds AS date, u.category, coalesce(c.revenue, 0) AS revenue, usual,
+       CAST(coalesce(c.revenue, 0) AS DOUBLE) - usual AS difference
+FROM z JOIN u USING (tenant_id) LEFT JOIN c ON c.tenant_id = z.tenant_id AND c.date = z.ds AND c.category = u.category
+WHERE z.n >= 7 AND z.zscore > 3
+"""
+
+
 def list_events(spark: SparkSession, root: str, event_type: str | None = "anomaly") -> DataFrame:
     return anomalies.list_events(Warehouse(spark, root).forecast_events, event_type)
 
