@@ -52,6 +52,17 @@ def test_number_rules(spark):
     assert whole[:4] == [12, None, 1000, 7]
 
 
+def test_facts_keep_large_and_fine_numbers(spark):
+    cells = [("10000000000", "2"), ("10000000000000", "9.5"), ("2.9999999999", "2"), ("-2.99999999999999999", "1"),
+             (".5", "3"), ("1.5e3", "0.33335"), ("3", "0.00005"), ("99999999999999999999", "1"), ("2.5", "x")]
+    f = files_df(spark, [(1, "a", "upload", "x.csv", 9, T0, ["date", "quantity", "unit_price"])])
+    r = rows_df(spark, [(1, i, ["2024-01-01", *c]) for i, c in enumerate(cells)])
+    facts = cleaning.derive_facts(cleaning.valid_upload_lines(f, r)).orderBy("line_no").collect()
+    assert [(x.quantity, str(x.total_amount)) for x in facts] == [
+        (10 ** 10, "20000000000.0000"), (10 ** 13, "95000000000000.0000"), (2, "6.0000"), (-2, "-3.0000"), (0, "1.5000"),
+        (1500, "500.0250"), (3, "0.0002"), (1, "0.0000"), (2, "0.0000")]
+
+
 def test_instant_rules(spark):
     texts = ["2026-12-01", "2026-12-01T10:00:00Z", "2026-12-01 10:00:00.5+01:00",
              "never", "", None, "2026-13-01T00:00:00"]

@@ -30,9 +30,23 @@ def decimal_from_text(t: Column, scale: int = 4) -> Column:
                   F.round(t.try_cast("decimal(38,12)"), scale).try_cast(f"decimal(18,{scale})"))
 
 
-def exact_from_text(t: Column) -> Column:
-    """Number from already trimmed text with nine decimals, for products rounded later."""
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(19,9)"))
+def product_from_text(a: Column, b: Column) -> Column:
+    """Product of two numbers in already trimmed texts as ``decimal(18,4)``, rounded half up once.
+
+    Null when either is not a number or the product has over 14 digits before the point.
+    """
+    def product(kind: str) -> Column:
+        return F.try_multiply(*[F.when(t.rlike(NUMBER_PATTERN), t.try_cast(kind)) for t in (a, b)])
+    # Numbers from ten billion need digits that the exact product of nine decimals has no room for.
+    return F.round(F.coalesce(product("decimal(19,9)"), product("decimal(38,12)")), 4).try_cast("decimal(18,4)")
+
+
+def truncated_from_text(t: Column) -> Column:
+    """Number in already trimmed text without its fraction, as a long; null if it is none."""
+    plain = t.rlike(r"^[+-]?[0-9]*\.?[0-9]*$")
+    digits = F.regexp_extract(t, r"^[+-]?[0-9]+", 0)
+    whole = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("long"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(plain, whole).otherwise(t.try_cast("decimal(38,12)").try_cast("long")))
 
 
 def number_or_null(c: Column) -> Column:

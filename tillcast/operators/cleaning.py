@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_from_text, date_or_null
-from tillcast.functions.numbers import (decimal_from_text, decimal_or_null, exact_from_text, number_from_text,
-                                        number_or_null, strip_currency, whole_or_null)
+from tillcast.functions.numbers import (decimal_from_text, decimal_or_null, number_from_text, number_or_null,
+                                        product_from_text, strip_currency, truncated_from_text, whole_or_null)
 from tillcast.functions.text import cell_or_null, strip_ws, synthetic_product_id
 from tillcast.sources.landing import (ADHOC_DATE_ALIASES, ADHOC_REVENUE_SOURCES,
                                       QUALITY_DATE_ALIASES, QUALITY_PRICE_ALIASES,
@@ -234,8 +234,7 @@ def upload_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
     txt = raw.select("*", *[strip_ws(f"c_{c}").alias(f"t_{c}")
                             for c in ("date", "rev", "quantity", "unit_price")])
     src = F.col("revenue_source")
-    dec_pair = F.round(exact_from_text(F.col("t_quantity")) *
-                       exact_from_text(F.col("t_unit_price")), 4).try_cast("decimal(18,4)")
+    dec_pair = product_from_text(F.col("t_quantity"), F.col("t_unit_price"))
     revenue_dec = F.coalesce(F.when(src == PRODUCT_PAIR, dec_pair)
                              .otherwise(decimal_from_text(F.col("t_rev"))),
                              F.lit(0).cast("decimal(18,4)"))
@@ -355,7 +354,7 @@ def derive_facts(valid: DataFrame, customers: DataFrame | None = None) -> DataFr
     """Fact rows from valid lines: revenue as total, defaults for absent columns."""
     customers = customers if customers is not None else derive_customers(valid)
     cust = customers.select("upload_id", "customer_id", F.col("region").alias("_cregion"))
-    q = exact_from_text(strip_ws("c_quantity")).try_cast("long")
+    q = truncated_from_text(strip_ws("c_quantity"))
     quantity = F.when(F.col("has_quantity"), F.coalesce(q, F.lit(1))).otherwise(F.lit(1))
     price = F.when(F.col("has_unit_price"),
                    F.coalesce(decimal_or_null(F.col("c_unit_price")), F.lit(0).cast("decimal(18,4)"))) \

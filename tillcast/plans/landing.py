@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import cleaning, quality
 from tillcast.sources import landing
+from tillcast.sources.raw_files import landing_from_raw
 from tillcast.session import reliable
 from tillcast.sources.warehouse import Warehouse
 
@@ -48,6 +49,13 @@ def read_upload_csv(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_upload_csv(files, rows)
 
 
+def read_upload_xlsx(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of all workbooks that clients sent, as text records named by the first row."""
+    raw = spark.read.parquet(f"{root.rstrip('/')}/raw_files.parquet")
+    files, lines, _ = landing_from_raw(raw.where(landing.extension(F.col("file_name")).isin("xlsx", "xls")))
+    return landing.read_upload_csv(files, lines)
+
+
 def keep_first(spark: SparkSession, root: str) -> DataFrame:
     _, files, rows = _landing(spark, root)
     return cleaning.keep_first_lines(files, rows)

@@ -1,12 +1,6 @@
-"""Bulk ingest of ``.xlsx`` workbooks: first sheet, first row as header.
-
-Workbooks are read with Spark's ``binaryFile`` source (one row per file) and
-parsed on executors with ``mapInPandas`` using only the standard library
-(``zipfile`` and ``xml.etree``): shared and inline strings, sparse cells and
-numbers are supported; cell values are kept as text, numbers shown as dates as ISO dates.  Work scales by file - a
-single workbook is parsed by one task, as a 10 MiB upload cap allows.  The
-output has the same shape as the landing tables, so every cleaning step
-applies unchanged.
+"""Rows of ``.xlsx`` workbooks as text, read cell by cell with the standard library alone.
+
+Only cells with a value count, so a stray format far out in a sheet costs nothing.
 """
 
 from __future__ import annotations
@@ -14,24 +8,15 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
-import zipfile
 import xml.etree.ElementTree as ET
+import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that show a date, with or without a time.
 DATE_FORMATS = {14, 15, 16, 17, 22}
-_REF = re.compile(r"^([A-Z]+)(\d+)$")
-
-LINES_SCHEMA = "path string, line_no long, header array<string>, cells array<string>"
-
-
 def _col_index(letters: str) -> int:
     n = 0
     for ch in letters:
@@ -55,85 +40,59 @@ def _date_styles(styles: bytes) -> set[int]:
 
 
 def _as_date(serial: str) -> str:
-    """ISO text of a day number of the 1900 date system."""
-    at = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    """ISO text of a day number of the 1900 date system; numbers beyond the calendar stay."""
+    try:
+        at = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(float(serial) * 86400))
+    except OverflowError:
+        return serial
     return at.isoformat() if at.time() != dt.time() else at.date().isoformat()
 
 
-def first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Rows of the first worksheet as lists of cell text (None for empty cells)."""
+def _elements(part, name: str) -> Iterator[ET.Element]:
+    """Elements of one name in a part of the archive, each dropped once it is used."""
+    for _, element in ET.iterparse(part):
+        if element.tag == f"{{{NS['m']}}}{name}":
+            yield element
+            element.clear()
+
+
+def _value(c: ET.Element, shared: list[str], dates: set[int]) -> str | None:
+    kind, v = c.get("t"), c.findtext("m:v", None, NS)
+    if kind == "inlineStr":
+        inline = c.find("m:is", NS)
+        return _text(inline) if inline is not None else None
+    if not v:
+        return None
+    if kind == "s":
+        return shared[int(v)]
+    if kind == "b":
+        return "TRUE" if v == "1" else "FALSE"
+    return _as_date(v) if kind in (None, "n") and int(c.get("s") or 0) in dates else v
+
+
+def first_sheet_rows(content: bytes) -> Iterator[list[str]]:
+    """Rows of the sheet listed first, as cell texts up to the last one with a value.
+
+    Cells without a value are empty texts; rows without any are left out.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared = []
         if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", NS)]
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
         dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in names else set()
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find("m:sheets/m:sheet", NS)
-        rid = sheet.get(f"{{{NS['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("rel:Relationship", NS)
-                      if r.get("Id") == rid)
-        path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        ws = ET.fromstring(z.read(path))
-    out: dict[int, dict[int, str | None]] = {}
-    for row in ws.iter(f"{{{NS['m']}}}row"):
-        r_idx = int(row.get("r")) - 1 if row.get("r") else len(out)
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", NS)):
-            ref = c.get("r")
-            col = _col_index(_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t")
-            v = c.find("m:v", NS)
-            if kind == "s" and v is not None:
-                val = shared[int(v.text)]
-            elif kind == "inlineStr":
-                is_ = c.find("m:is", NS)
-                val = _text(is_) if is_ is not None else None
-            elif kind == "b" and v is not None:
-                val = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                val = v.text if v is not None else None
-                if val and kind in (None, "n") and int(c.get("s") or 0) in dates:
-                    val = _as_date(val)
-            cells[col] = val
-        out[r_idx] = cells
-    if not out:
-        return []
-    width = max((max(c) + 1 for c in out.values() if c), default=0)
-    return [[out.get(i, {}).get(j) for j in range(width)] for i in range(max(out) + 1)]
-
-
-def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        recs = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows = first_sheet_rows(bytes(content))
-            if not rows:
-                continue
-            header = [h or "" for h in rows[0]]
-            while header and header[-1] == "":
-                header.pop()
-            for i, r in enumerate(rows[1:], start=1):
-                cells = list(r)
-                while cells and cells[-1] is None:
-                    cells.pop()
-                recs.append((path, i, header, ["" if c is None else c for c in cells]))
-        yield pd.DataFrame(recs, columns=["path", "line_no", "header", "cells"])
-
-
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data line of every ``.xlsx`` under ``path``: header and cells as text."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_parse, LINES_SCHEMA)
-
-
-def workbook_records(lines: DataFrame) -> DataFrame:
-    """Workbook lines as text records named by the upload-profile header."""
-    from tillcast.functions.text import cell_or_null, header_upload
-    h = F.transform("header", lambda x: header_upload(x))
-    return (lines.select("path", "line_no", "cells", F.posexplode(h).alias("p", "column"))
-            .select("path", "line_no", (F.col("p") + 1).cast("int").alias("position"), "column",
-                    cell_or_null(F.get("cells", F.col("p"))).alias("value")))
+        sheet = ET.fromstring(z.read("xl/workbook.xml")).find("m:sheets/m:sheet", NS)
+        links = ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", NS)
+        targets = {x.get("Id"): x.get("Target") for x in links}
+        target = targets[sheet.get(f"{{{NS['r']}}}id")]
+        with z.open(target.lstrip("/") if target.startswith("/") else f"xl/{target}") as part:
+            for row in _elements(part, "row"):
+                cells = []
+                for at, c in enumerate(row.findall("m:c", NS)):
+                    value = _value(c, shared, dates)
+                    if value:
+                        place = _col_index(c.get("r").rstrip("0123456789")) if c.get("r") else at
+                        cells += [""] * (place - len(cells)) + [value]
+                if cells:
+                    yield cells
