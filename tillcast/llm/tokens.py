@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +51,9 @@ def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Ids of whole texts, remembering at most ``remember`` distinct pieces."""
+    """Ids of whole texts, remembering about ``remember`` distinct pieces."""
 
-    def __init__(self, path: str, remember: int = 600_000):
+    def __init__(self, path: str, remember: int = 400_000):
         # Spark runs one worker per core; threads of the library would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -62,13 +63,17 @@ class TextEncoder:
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, pieces
-        found = self.model.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(x.ids, "<u4").tobytes()) for p, x in zip(new, found))
-        return [self.known[p] for p in pieces]
+    def _ids(self, pieces: list[str], repeated: np.ndarray) -> list[bytes]:
+        ids = list(map(self.known.get, pieces))
+        new = [k for k, found in enumerate(ids) if found is None]
+        for some in batched(new, 10_000):
+            for k, x in zip(some, self.model.encode_batch_fast([pieces[k] for k in some], add_special_tokens=False)):
+                ids[k] = np.array(x.ids, "<u4").tobytes()
+        # Most pieces never come again; what comes twice at once is worth keeping.
+        self.known.update((pieces[k], ids[k]) for k in new if repeated[k])
+        if len(self.known) > self.remember:
+            self.known = {}
+        return ids
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text closed by the id ``end``, and where each text begins there.
@@ -88,10 +93,11 @@ class TextEncoder:
         pieces = pa.StringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)
         ).dictionary_encode()
-        ids = self._ids(pieces.dictionary.to_pylist())
+        places = pieces.indices.to_numpy()
+        ids = self._ids(pieces.dictionary.to_pylist(), np.bincount(places) > 1)
         closing = pa.array([*ids, np.array([end], "<u4").tobytes()], pa.large_binary())
         ends = np.searchsorted(starts, offsets[1:])
-        order = np.insert(pieces.indices.to_numpy(), ends, len(ids))
+        order = np.insert(places, ends, len(ids))
         placed = closing.take(pa.array(order))
         bounds = np.frombuffer(placed.buffers()[1], np.int64)[:len(order) + 1] // 4
         text_ends = bounds[ends + np.arange(1, len(texts) + 1)]
@@ -104,7 +110,7 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 16 << 20
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 << 20
                   ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, or of one row."""
     for batch in batches:
