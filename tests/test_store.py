@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillcast.plans import store
 from tillcast.session import new_run_dir
-from tillcast.sources.warehouse import read_table
+from tillcast.sources.warehouse import SCHEMAS, read_table, write_table
 
 
 def _table(spark, root, wh, name):
@@ -108,3 +108,15 @@ def test_exports_match_sql(spark, sf_mid, name):
     from conftest import assert_matches_sql
     assert_matches_sql(getattr(store, name)(spark, sf_mid), sf_mid,
                        getattr(store, name.upper() + "_SQL"))
+
+
+def test_exported_texts_read_back(spark):
+    texts = ["two\nlines", "two\r\nlines", "old\rlines", 'say "hi"', "back\\slash", "end\\", "", None, " padded ", '"', "a,b", "é\u2028x", "#1"]
+    root = new_run_dir(spark, "export-test")
+    products = [(f"p{i}", "t", t, "x", None, None) for i, t in enumerate(texts)]
+    sales = [(f"s{i}", "t", None, f"p{i}", "c", i, None, None, "r", None) for i in range(len(texts))]
+    for name, rows in (("dim_products", products), ("dim_customers", [("c", "t", "n", None, "", None, None)]), ("fact_sales", sales)):
+        write_table(spark.createDataFrame(rows, SCHEMAS[name]), root, name)
+    out = {r["quantity"]: r for r in store.export_sales(spark, root).collect()}
+    assert [out[i]["product"] for i in range(len(out))] == texts
+    assert {r["region"] for r in out.values()} == {""}

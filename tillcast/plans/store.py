@@ -144,27 +144,33 @@ def _first_by_arrival(derived: DataFrame, key: str, status: DataFrame) -> DataFr
     return C.keep_first(d, ["tenant_id", key], ["received_at", "upload_id"], vals).drop("received_at")
 
 
-def upload_results(files: DataFrame, rows: DataFrame, products: DataFrame, customers: DataFrame,
-                   facts: DataFrame):
-    """New dimension rows, new facts and per-file status of the sales uploads."""
+def upload_parts(files: DataFrame, rows: DataFrame):
+    """Status of each sales upload, and all products, customers and facts that its lines give."""
     lines = reliable(C.upload_lines(files, rows))
     status = reliable(C.file_status(lines, files))
     valid = C.valid_upload_lines(files, rows, lines)
-    dprod = C.derive_products(valid)
     dcust = reliable(C.derive_customers(valid))
-    dfact = C.derive_facts(valid, dcust)
-    new_p = reliable(_first_by_arrival(dprod, "product_id", status)
-                     .join(products.select("tenant_id", "product_id"), ["tenant_id", "product_id"],
-                           "left_anti"))
-    new_c = reliable(_first_by_arrival(dcust, "customer_id", status)
-                     .join(customers.select("tenant_id", "customer_id"),
-                           ["tenant_id", "customer_id"], "left_anti"))
+    return status, C.derive_products(valid), dcust, C.derive_facts(valid, dcust)
+
+
+def new_dimension_rows(derived: DataFrame, key: str, status: DataFrame, known: DataFrame) -> DataFrame:
+    """Derived products or customers that are not known yet, each from the earliest file with it."""
+    return _first_by_arrival(derived, key, status).join(
+        known.select("tenant_id", key), ["tenant_id", key], "left_anti")
+
+
+def upload_results(files: DataFrame, rows: DataFrame, products: DataFrame, customers: DataFrame,
+                   facts: DataFrame):
+    """New dimension rows, new facts and per-file status of the sales uploads."""
+    status, dprod, dcust, dfact = upload_parts(files, rows)
+    new_p = reliable(new_dimension_rows(dprod, "product_id", status, products))
+    new_c = reliable(new_dimension_rows(dcust, "customer_id", status, customers))
     new_f = reliable(dfact.join(facts.select("tenant_id", "sale_id"), ["tenant_id", "sale_id"],
                                 "left_anti"))
     return status, new_p, new_c, new_f
 
 
-def _upload_report(status, new_p, new_c, new_f) -> DataFrame:
+def upload_report(status, new_p, new_c, new_f) -> DataFrame:
     def count(df, name):
         return df.groupBy("upload_id").agg(F.count(F.lit(1)).alias(name))
     zero = F.lit(0).cast("long")
@@ -186,7 +192,7 @@ def load_upload(spark: SparkSession, root: str, warehouse: str | None = None) ->
     write_table(new_p.withColumn("created_at", F.current_timestamp()), target, "dim_products")
     write_table(new_c.withColumn("created_at", F.current_timestamp()), target, "dim_customers")
     write_table(new_f.withColumn("loaded_at", F.current_timestamp()), target, "fact_sales")
-    return _upload_report(status, new_p, new_c, new_f)
+    return upload_report(status, new_p, new_c, new_f)
 
 
 def load_raw_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -206,7 +212,7 @@ def load_raw_files(spark: SparkSession, root: str, warehouse: str | None = None)
                                 F.lit("unreadable").alias("reason"),
                                 *[zero.alias(c) for c in ("rows_read", "sales_added", "products_added",
                                                           "customers_added")])
-    report = _upload_report(status, new_p, new_c, new_f).unionByName(refused)
+    report = upload_report(status, new_p, new_c, new_f).unionByName(refused)
     return report.join(revenue, "upload_id", "left").withColumnRenamed("upload_id", "file_id").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(28,4)"))
 
@@ -388,12 +394,18 @@ def client_insights(spark: SparkSession, root: str, horizon: int = 30) -> DataFr
 
 # ---------------------------------------------------------------- exports
 
+# Empty text is written as "", a null as nothing.
+CSV_FORMAT = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write each tenant's sales detail as CSV with a header, ordered by date then sale id.
 
     Rows are range-partitioned on (tenant, date, sale id), so each tenant folder holds
     part files that are sorted and, taken in name order, continue one another; a tenant
-    larger than one partition is spread over several writers instead of one.
+    larger than one partition is spread over several writers instead of one.  Texts read
+    back as they are stored, line breaks, quotes and empty ones included.
     """
     src = Warehouse(spark, root)
     out = out or new_run_dir(spark, "export-sales")
@@ -401,14 +413,12 @@ def export_sales(spark: SparkSession, root: str, out: str | None = None) -> Data
     (detail.repartitionByRange("tenant_id", "date_id", "sale_id")
      .sortWithinPartitions("tenant_id", "date_id", "sale_id")
      .write.mode("overwrite").partitionBy("tenant_id")
-     .csv(out, header=True, escape='"', emptyValue="", dateFormat="yyyy-MM-dd",
-          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
+     .csv(out, **CSV_FORMAT))
     schema = ("sale_id string, date_id date, product string, category string, customer string, "
               "region string, quantity long, unit_price decimal(18,4), total_amount decimal(18,4), "
               "tenant_id string")
-    back = spark.read.schema(schema).csv(out, header=True, escape='"', dateFormat="yyyy-MM-dd",
-                                         ignoreLeadingWhiteSpace=False,
-                                         ignoreTrailingWhiteSpace=False)
+    # With another text for nulls than the empty one, "" stays a text and nothing is a null.
+    back = spark.read.schema(schema).csv(out, multiLine=True, nullValue="\0", **CSV_FORMAT)
     return back.select("tenant_id", "sale_id", "date_id", "product", "category", "customer",
                        "region", "quantity", "unit_price", "total_amount")
 
