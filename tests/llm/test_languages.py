@@ -51,3 +51,13 @@ def test_odd_rows(spark, texts):
     assert len(out) == 10 and out[3]["lang"] == "fr" and all(r["lang"] for r in out.values())
     assert identify(spark, [], texts) == {}
     assert [r["lang"] for r in identify(spark, [(None, None), page(rng, "de")], []).values()] == [None, None]
+
+
+def test_all_articles_count(spark, texts):
+    german = " ".join(WORDS["de"] * 3)
+    english = f"<p>{' '.join(WORDS['en'])}</p>"
+    pages = [f"{english}<article><img/></article><article>{german}</article>",
+             f"{english}<main>{english}<article>a</article>{german} {german}</main>",
+             f"<article><img/></article><p>{german}</p>"]
+    out = identify(spark, [("http://x.y/1", f"<html>{p}</html>") for p in pages], texts)
+    assert [out[i]["by_text"] for i in range(3)] == ["de"] * 3

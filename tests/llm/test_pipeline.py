@@ -12,7 +12,7 @@ def test_each_stage_keeps_the_columns_and_takes_effect(spark, tmp_path, data_dir
     phrase = spark.read.parquet(f"{root}/benchmark.parquet").orderBy(F.desc(F.length("text"))).first()["text"]
     clean = " ".join(f"thand{i} onhe{i * 7 % 31} erth" for i in range(60))
     passage = "a passage of more than one hundred bytes that two otherwise different documents have in common, word by word"
-    first, last = (" ".join(f"{w}{i * i}" for i in range(40)) for w in ("first", " last"))
+    first, last = (" ".join(f"{w}{i * i}" for i in range(40)) for w in ("first", " last \ufffd"))
     added = [(9001, clean), (9002, clean + " end"), (9003, first + passage), (9004, passage + last),
              (9005, "quoted: " + phrase), (9006, None), (None, "a text without an id"),
              (None, "quoted without an id: " + phrase)]
@@ -20,7 +20,10 @@ def test_each_stage_keeps_the_columns_and_takes_effect(spark, tmp_path, data_dir
                                                   docs.schema))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    spark.read.parquet(f"{root}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    items = items.unionByName(spark.createDataFrame([(items.first()["item_id"], "thand")], items.select("item_id", "text").schema),
+                              allowMissingColumns=True)  # one word, which many documents have
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
 
     state, kept = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
     for name, function in corpus_pipeline.STAGES[1:-1]:

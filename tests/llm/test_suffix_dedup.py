@@ -100,3 +100,11 @@ def test_odd_rows(spark):
             (7, text[:99]), (8, "né" * 40_000), (3, "y" * 30 + text)]
     assert judged(spark, rows) == expected(rows, 100)
     assert judged(spark, []) == []
+
+
+def test_no_character_is_left_in_part(spark):
+    shared = "\u00e9" * 6
+    rows = [(1, f"a{shared}"), (2, f"\ufffdb\u00a9{shared[1:]}"), (3, f"{shared}x\ufffd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_bytes(docs, 11, whole_characters=True).collect()}
+    assert out == {1: f"a{shared}", 2: "\ufffdb", 3: "x\ufffd"}

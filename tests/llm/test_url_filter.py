@@ -47,3 +47,11 @@ def test_empty_table_and_repeats(spark):
     assert judged(spark, []) == {}
     pages = spark.createDataFrame([(1, "http://a.org/fr/", None, 0)] * 3 + [(None, None, None, 0)], SCHEMA)
     assert filter_urls(pages, RULES).count() == 4
+
+
+def test_paths_that_differ_far_down_have_templates_of_their_own(spark):
+    urls = [f"http://s.com/a/b/{i}/c/{part}/{i}" for part in ("spam", "fine") for i in range(20)]
+    rules = {f"s.com/a/b/{i}/c/{part}/": verdict for part, verdict in (("spam", "block"), ("fine", "allow")) for i in range(10)}
+    out = judged(spark, urls, rules)
+    assert {out[i]["template"] for i in range(20)} == {"/a/b/{n}/c/spam/{n}"}
+    assert [out[i]["verdict"] for i in range(40)] == ["block"] * 20 + ["allow"] * 20

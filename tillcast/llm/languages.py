@@ -57,11 +57,18 @@ def gram_chances(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def main_text(html: Column) -> Column:
-    """Readable text of a page: its article if it marks one, without navigation and code."""
-    article = F.regexp_extract(html, r"(?is)<(article|main)\b[^>]*>(.*?)</\1\s*>", 2)
-    body = F.when(article != "", article).otherwise(html)
-    body = F.regexp_replace(body, r"(?is)<(script|style|nav|header|footer|aside)\b[^>]*>.*?</\1\s*>|<!--.*?-->", " ")
-    return F.regexp_replace(body, r"<[^>]*>|&#?\w+;", " ")
+    """Readable text of a page, without navigation and code.
+
+    It goes from the start of the first article to the end of the last one; a page that marks
+    none, or only some without letters, is read whole.
+    """
+    def readable(part: Column) -> Column:
+        body = F.regexp_replace(
+            part, r"(?is)<(script|style|nav|header|footer|aside)\b[^>]*>.*?</\1\s*>|<!--.*?-->", " ")
+        return F.regexp_replace(body, r"<[^>]*>|&#?\w+;", " ")
+
+    articles = readable(F.regexp_extract(html, r"(?is)<(?:article|main)\b[^>]*>(.*)</(?:article|main)\s*>", 1))
+    return F.when(articles.rlike(r"\p{L}"), articles).otherwise(readable(html))
 
 
 def text_evidence(pages: DataFrame, languages: list[str], chances: np.ndarray, trust: float) -> DataFrame:

@@ -226,13 +226,15 @@ def search_windows(strings: DataFrame, length: int) -> DataFrame:
         "key", "digest", "first", F.coalesce("repeats", F.array().cast("array<int>")).alias("repeats"))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[str] = (),
+                          whole_characters: bool = False) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller doc_id or further up in the same one; the
     input is judged, not what is left, and strings never cross documents.  Returns doc_id,
     n_bytes, n_removed, n_spans (unbroken stretches removed), kept (the bytes left) and
-    carried, a struct of the columns named in ``carry``.
+    carried, a struct of the columns named in ``carry``.  With ``whole_characters`` the rest of
+    a character goes too where only some of its bytes are repeated.
 
     A null text is empty.  Rows with the same doc_id are judged by the place in their text,
     so equal rows keep the same.  A row without doc_id keeps everything and is no source.
@@ -280,6 +282,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, carry: Sequence[st
                     np.add.at(edge, start, 1)
                     np.add.at(edge, start + windows + length - 1, -1)
                     gone = np.cumsum(edge)[:-1] > 0
+                    if whole_characters:
+                        character = np.cumsum((own & 0xC0) != 0x80)
+                        gone = (np.bincount(character, gone) > 0)[character]
                     own = own[~gone]
                 removed.append(int(gone.sum()))
                 spans.append(int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum()))

@@ -41,9 +41,10 @@ def id_width(tokenizer: str, end: int) -> int:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end: int, sample: int, size: int) -> bytes:
-    """A compression dictionary of at most ``size`` bytes from the ids of ``sample`` short documents."""
-    short = docs.where(F.octet_length("text") <= SHORT).select("text", F.xxhash64("doc_id", "text").alias("order"))
-    texts = pa.array([r["text"] for r in short.orderBy("order").limit(sample).collect()], pa.string())
+    """A compression dictionary of at most ``size`` bytes from the ids of about ``sample`` short documents."""
+    short = docs.where(F.octet_length("text") <= SHORT).select("text")
+    chosen = short.sample(min(1.0, sample / max(1, short.count())), seed=1)
+    texts = pa.array([r["text"] for r in chosen.collect()], pa.string())
     ids, bounds = text_encoder(tokenizer)(texts, end)
     ids = ids.astype(f"<u{id_width(tokenizer, end)}")
     samples = [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
@@ -63,7 +64,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, samp
 
     Each document ends with the id ``end``; a null or empty text has that id alone.  Rows of
     equal doc_id stay documents of their own, and rows without one come last.  The
-    dictionary is learnt from at most ``sample`` documents.  Columns other than doc_id and
+    dictionary is learnt from about ``sample`` documents.  Columns other than doc_id and
     text are ignored.
     """
     spark = docs.sparkSession
@@ -84,7 +85,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, samp
                    width, digest, docs, offsets, tokens, b"".join(frames))
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, KINDS)], NAMES)
 
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 4 << 20):
             ids, bounds = encode(batch.column("text"), end)
             ids = ids.astype(f"<u{width}")
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds.tolist(), bounds[1:].tolist()):

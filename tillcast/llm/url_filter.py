@@ -9,6 +9,7 @@ are bad.
 from __future__ import annotations
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +37,22 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def path_templates(urls: DataFrame, depth: int, share: float, least: int) -> DataFrame:
+def path_templates(urls: DataFrame, share: float, least: int) -> DataFrame:
     """Add ``template``: each path's branch in the tree of its host, and ``parent``.
 
     A segment keeps its text if at least ``least`` pages and a ``share`` of those on the
-    branch have it; others become a wildcard, with the extension after a number kept.
+    branch have it; others become a wildcard, with the extension after a number kept.  The
+    tree grows until no branch has ``least`` pages with another segment.
     """
     segments = F.split("path", "/")
     grown = urls.withColumns({"template": F.lit(""), "parent": F.lit("")})
-    for level in range(1, depth + 1):
+    for level in count(1):
         grown = grown.withColumn("segment", F.get(segments, F.lit(level)))
         sizes = grown.where("segment is not null").groupBy("host", "template", "segment").agg(
             F.count("*").alias("n"))
         branches = sizes.groupBy("host", "template").agg(F.sum("n").alias("total"))
+        if branches.where(F.col("total") >= least).isEmpty():
+            return grown.drop("segment")
         fixed = (sizes.join(branches, ["host", "template"])
                  .where((F.col("n") >= least) & (F.col("n") >= share * F.col("total")))
                  .select("host", "template", "segment", F.lit(True).alias("fixed")))
@@ -61,7 +65,6 @@ def path_templates(urls: DataFrame, depth: int, share: float, least: int) -> Dat
                        .otherwise(F.concat("parent", F.coalesce(step, F.lit("")))),
             "template": F.concat("template", F.coalesce(step, F.lit("")))}).drop("segment", "fixed"),
             "url-templates")
-    return grown
 
 
 def judge_templates(pages: DataFrame, refuse: float, prior: float, alike: float) -> DataFrame:
@@ -83,7 +86,7 @@ def judge_templates(pages: DataFrame, refuse: float, prior: float, alike: float)
             .select("host", "template", "parent", impurity.alias("bad_share"), (impurity > refuse).alias("refused")))
 
 
-def filter_urls(pages: DataFrame, rules: dict[str, str], depth: int = 3, share: float = 0.05,
+def filter_urls(pages: DataFrame, rules: dict[str, str], share: float = 0.05,
                 least: int = 5, refuse: float = 0.7, prior: float = 1.0, alike: float = 2.0) -> DataFrame:
     """Allow or block every page address.
 
@@ -99,7 +102,7 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], depth: int = 3, share:
         "rule", fitting_rule(F.col("host"), F.col("path"), rules))
     verdict = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()],
                          F.lit(None).cast("string"))
-    urls = path_templates(urls.withColumn("bad", verdict == "block"), depth, share, least)
+    urls = path_templates(urls.withColumn("bad", verdict == "block"), share, least)
     judged = judge_templates(urls, refuse, prior, alike)
     return urls.join(judged, ["host", "template", "parent"]).select(
         "page_id", "host", "path", "rule",
