@@ -19,8 +19,12 @@ from tillcast.llm.staging import stage
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
 
 
+SHORTEST_ITEM = 5
+WORD = r"[^\x00-/:-@\[-`{-\x7F]+"
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that more likely than not have the best grade."""
+    """Documents that more likely than not have the best grade; a null text is graded as an empty one."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     graded = quality_of(fit_quality_model(docs, grades_from_labels(labels), top=2))
     return docs.where(graded("text")["chance"] >= 0.5)
@@ -42,9 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character cut in half at the edge of a passage goes too.  Every document stays, if
     with less text.
     """
-    cut = remove_repeated_bytes(docs, carry=docs.columns)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("carried.text"))
+    cut = remove_repeated_bytes(docs, carry=docs.columns, whole_characters=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("carried.text"))
     changed = cut.select("carried.*", text.alias("left_text"))
     return changed.withColumns({"text": F.col("left_text"), "n_chars": F.char_length("left_text").cast("long")}
                                ).select(docs.columns)
@@ -53,11 +56,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any phrase of the benchmark.
 
-    Each is judged by its own text, with or without an id.
+    Each is judged by its own text, with or without an id.  Items of fewer than
+    ``SHORTEST_ITEM`` words are left out: such phrases stand in many texts by chance.
     """
     version = F.xxhash64("text")
-    found = find_benchmark_text(docs.select(version.alias("doc_id"), "text"),
-                                spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(
+        F.regexp_count("text", F.lit(WORD)) >= SHORTEST_ITEM)
+    found = find_benchmark_text(docs.select(version.alias("doc_id"), "text"), benchmark)
     hit = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("version")).distinct()
     return docs.withColumn("version", version).join(hit, "version", "left_anti").select(docs.columns)
 
