@@ -51,9 +51,9 @@ def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Ids of whole texts, remembering about ``remember`` distinct pieces."""
+    """Ids of whole texts, remembering at most about twice ``remember`` distinct pieces."""
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 800_000):
         # Spark runs one worker per core; threads of the library would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -69,9 +69,10 @@ class TextEncoder:
         for some in batched(new, 10_000):
             for k, x in zip(some, self.model.encode_batch_fast([pieces[k] for k in some], add_special_tokens=False)):
                 ids[k] = np.array(x.ids, "<u4").tobytes()
-        # Most pieces never come again; what comes twice at once is worth keeping.
-        self.known.update((pieces[k], ids[k]) for k in new if repeated[k])
-        if len(self.known) > self.remember:
+        # Most pieces never come again; once there are many, only what comes twice at once is kept.
+        full = len(self.known) > self.remember
+        self.known.update((pieces[k], ids[k]) for k in new if repeated[k] or not full)
+        if len(self.known) > 2 * self.remember:
             self.known = {}
         return ids
 
