@@ -53,7 +53,7 @@ def piece_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Ids of whole texts, remembering at most about twice ``remember`` distinct pieces."""
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 500_000):
         # Spark runs one worker per core; threads of the library would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
