@@ -11,7 +11,8 @@ def licenses(spark, texts):
 
 def test_every_known_sentence_has_a_cue_and_a_rule():
     assert all(re.search(CUES, form) for forms in SENTENCES.values() for form in forms)
-    assert {n for _, names in RULES for n in names} <= set(SENTENCES)
+    used = {n for _, names in RULES for n in names}
+    assert used == set(SENTENCES) - {"apache-comply"}
 
 
 def test_statements_and_full_texts(spark):
@@ -38,7 +39,7 @@ def test_every_form_is_found(spark):
 def test_notices_wrapped_as_in_files(spark):
     mit = "\n\n".join(["MIT License", "Copyright (c) 2020 The Authors"] + [
         textwrap.fill(SENTENCES[k][0], 78) for k in ("mit-grant", "mit-notice")])
-    gpl = textwrap.indent(textwrap.fill(SENTENCES["gpl-free"][0], 70), "# ")
+    gpl = textwrap.indent(textwrap.fill(SENTENCES["gpl3-free"][0], 70), "# ")
     header = f"# A tool\n# Copyright (C) 2020 The Authors\n#\n{gpl}\n#\n# This program is distributed in the hope"
     assert licenses(spark, [
         mit, mit.replace("\n", "\r\n"), header, f"SPDX-License-Identifier: MIT\n{gpl}\nAll rights reserved",
@@ -46,6 +47,30 @@ def test_notices_wrapped_as_in_files(spark):
     ]) == [["MIT"], ["MIT"], ["GPL-3.0-or-later"], ["MIT", "GPL-3.0-or-later", "All-Rights-Reserved"], [], []]
 
 
+def test_notices_stand_for_themselves(spark):
+    """Two notices in one document both count; sentences of unrelated places make none."""
+    bsd = [SENTENCES[k][0] for k in ("bsd-use", "bsd-source", "bsd-binary", "bsd-endorse")]
+    other = "The next chapter deals with something else. " * 20
+    both = "\n".join(bsd) + "\n" + other + "\n" + "\n".join(bsd[:3])
+    docs = spark.createDataFrame([
+        (0, both), (1, f"{bsd[0]} {other} {bsd[1]} {bsd[2]}"), (2, "Licensed under the MIT License. " * 2),
+        (3, " ".join(bsd[:3]) + " " + " ".join(bsd))], "doc_id long, text string")
+    assert [r["notices"] for r in find_licenses(docs).orderBy("doc_id").collect()] == [
+        ["BSD-3-Clause", "BSD-2-Clause"], [], ["MIT", "MIT"], ["BSD-2-Clause", "BSD-3-Clause"]]
+
+
+def test_file_headers_and_titles(spark):
+    lgpl = textwrap.indent(textwrap.fill(SENTENCES["lgpl21-free"][3], 70), " * ")
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL "
+           "was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")
+    gpl = ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 "
+           "Free Software Foundation, Inc. <https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies\n"
+           " of this license document, but changing it is not allowed.\n\n                            Preamble")
+    assert licenses(spark, [f"/*\n{lgpl}\n */", mpl, gpl, "// SPDX-License-Identifier: ISC\nint main", "# SPDX-License-Identifier: GPL-2.0-only",
+                            SENTENCES["isc-grant"][1], SENTENCES["isc-free"][0]]) == [
+        ["LGPL-2.1-or-later"], ["MPL-2.0"], ["GPL-3.0-only"], ["ISC"], ["GPL-2.0-only"], ["ISC"], ["0BSD"]]
+
+
 def test_odd_rows(spark):
     long = "license of the house " * 60_000 + ". Released under the MIT License."
     assert licenses(spark, [None, "", " ", ".;:", long]) == [[], [], [], [], ["MIT"]]
