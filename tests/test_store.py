@@ -120,3 +120,22 @@ def test_exported_texts_read_back(spark):
     out = {r["quantity"]: r for r in store.export_sales(spark, root).collect()}
     assert [out[i]["product"] for i in range(len(out))] == texts
     assert {r["region"] for r in out.values()} == {""}
+
+
+def _products(spark, tenants):
+    rows = spark.range(tenants).select(F.format_string("t%03d", "id").alias("tenant_id"), F.lit("p").alias("product_id"))
+    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
+                         for c, t in (f.split(" ", 1) for f in SCHEMAS["dim_products"].split(", "))])
+
+
+def test_folders_do_not_grow_with_tenants(spark, tmp_path):
+    write_table(_products(spark, 100), str(tmp_path), "dim_products")
+    assert len(glob.glob(f"{tmp_path}/dim_products/*=*")) <= 16
+    stored = read_table(spark, str(tmp_path), "dim_products")
+    assert stored.select("tenant_id").distinct().count() == stored.count() == 100
+
+
+def test_a_folder_for_each_tenant_is_kept_by_later_rows(spark, tmp_path):
+    _products(spark, 3).write.partitionBy("tenant_id").parquet(f"{tmp_path}/dim_products")
+    write_table(_products(spark, 5), str(tmp_path), "dim_products")
+    assert read_table(spark, str(tmp_path), "dim_products").count() == 8
