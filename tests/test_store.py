@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.plans import store
-from tillcast.session import new_run_dir
+from tillcast.session import new_run_dir, reliable
 from tillcast.sources.warehouse import SCHEMAS, read_table, write_table
 
 
@@ -139,3 +139,26 @@ def test_a_folder_for_each_tenant_is_kept_by_later_rows(spark, tmp_path):
     _products(spark, 3).write.partitionBy("tenant_id").parquet(f"{tmp_path}/dim_products")
     write_table(_products(spark, 5), str(tmp_path), "dim_products")
     assert read_table(spark, str(tmp_path), "dim_products").count() == 8
+
+
+def test_tenants_are_chosen_by_day_not_by_sale(spark, sf_small, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return reliable(df)
+
+    def flat(series, *_):
+        return series.select("tenant_id", "ds", *[F.col("y").alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")]), None
+    monkeypatch.setattr(store, "reliable", noted)
+    monkeypatch.setattr(store, "forecast_ensemble", flat)
+    for job in (store.anomaly_run, store.whatif_forecast):
+        plans.clear()
+        job(spark, sf_small)
+        chosen = [p for p in plans if "Join LeftSemi" in p]
+        assert chosen and not any("total_amount" in p for p in chosen)
+
+
+def test_insights_score_tenants_once(spark, sf_small):
+    plan = store.insights(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "total_amount" in line for line in plan.splitlines()) == 1
