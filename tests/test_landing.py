@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +237,19 @@ def test_inactive_accounts_boundary(spark):
     ], "id long, email string, role string, status string, last_activity_at string")
     got = {r.id: r.idle_days for r in inactive_accounts(users).collect()}
     assert got == {1: 30, 4: 31, 9: 60}
+
+
+def test_parsing_code_is_short_enough_to_be_compiled(spark, capsys):
+    # Java leaves methods of over 8,000 bytes uncompiled, which run many times slower.
+    files, rows = files_df(spark, []), rows_df(spark, [])
+    products = spark.createDataFrame([], "tenant_id string, product_id string")
+    customers = spark.createDataFrame([], "tenant_id string, customer_id string, region string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shows the code before a run
+    try:
+        for df in (cleaning.clean_products(files, rows), cleaning.clean_customers(files, rows),
+                   cleaning.clean_sales(files, rows, products, customers), cleaning.upload_lines(files, rows)):
+            df.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
