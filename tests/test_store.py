@@ -162,3 +162,10 @@ def test_tenants_are_chosen_by_day_not_by_sale(spark, sf_small, monkeypatch):
 def test_insights_score_tenants_once(spark, sf_small):
     plan = store.insights(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation [" in line and "total_amount" in line for line in plan.splitlines()) == 1
+
+
+def test_client_insights_search_for_anomalies_once(spark, sf_small):
+    out = store.client_insights(spark, sf_small)
+    # What is left to compute reads the stored anomalies: no series is compared with its median again.
+    assert "median" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.count() > 0
